@@ -201,3 +201,25 @@ def approx_distinct_counterparties(spark: SparkSession, folder: str) -> DataFram
 def payment_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quantiles of payment sizes per original currency."""
     return R.payment_amount_quantiles(_tables(spark, folder).bank_statement_details)
+
+
+def cost_account_suggestion(spark: SparkSession, folder: str) -> DataFrame:
+    """Suggested cost account for unallocated (and held-out) statements."""
+    from ledgerspark.plans.suggestion import cost_account_suggestion as _suggest
+    return _suggest(_tables(spark, folder))
+
+
+def input_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of orphan, NULL-keyed, repeated or multiplying rows and unreadable payloads."""
+    from ledgerspark.plans.quality import input_quality_report as _quality
+    return _quality(_tables(spark, folder))
+
+
+def bank_postings_incremental(spark: SparkSession, folder: str, table_root: str,
+                              start, end) -> DataFrame:
+    """Re-posts the statements paid in ``[start, end)`` into the versioned table at
+    ``table_root`` and returns the table as committed."""
+    from ledgerspark.plans.incremental import repost_window
+    from ledgerspark.sources.versioned import VersionedTable
+    repost_window(_tables(spark, folder), table_root, start, end)
+    return VersionedTable(spark, table_root).read()

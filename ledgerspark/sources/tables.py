@@ -105,3 +105,22 @@ class LedgerTables:
         if name in TABLE_SCHEMAS:
             return self.table(name)
         raise AttributeError(name)
+
+
+def table_glob(folder: str, name: str) -> str:
+    """A path pattern that matches exactly ``<folder>/<name>.parquet`` (file or folder).
+
+    File stream sources need a pattern or a folder; the brace form keeps a
+    single-file table readable as a stream, and new files dropped into a
+    ``<name>.parquet`` folder are picked up as they arrive.
+    """
+    return f"{folder.rstrip('/')}/{{{name}}}.parquet"
+
+
+def read_table_stream(spark: SparkSession, folder: str, name: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming typed scan of one ledger table."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(table_glob(folder, name)).select(*TABLE_SCHEMAS[name].names)
