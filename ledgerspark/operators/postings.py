@@ -123,28 +123,40 @@ CODE_LOOKUPS = [
 ]
 
 
-def code_list(codes: DataFrame, dimension: str, columns: dict[str, str]) -> DataFrame:
-    key = f"_code_{dimension}"
-    return (codes.filter(c("Dimension") == F.lit(dimension))
-            .select(c("Id").alias(key), *[c(k).alias(v) for k, v in columns.items()]))
+#: Code-table columns a lookup may return, and their names inside the lookup relation.
+CODE_VALUES = {"EnovaId": "_enova", "Number": "_number", "Name": "_name"}
+
+
+def code_rows(codes: DataFrame) -> DataFrame:
+    """The code table as one lookup relation keyed by (Dimension, Id)."""
+    return codes.select(c("Dimension").alias("_dim"), c("Id").alias("_id"),
+                        *[c(k).alias(v) for k, v in CODE_VALUES.items()])
 
 
 def lookup_codes(pairs: DataFrame, codes: DataFrame, broadcast: bool | None = None) -> DataFrame:
-    """Left-joins the twelve code lists, found by (Dimension, Id).
+    """Left-joins the twelve code lists, each found by (Dimension, Id).
 
-    Code lists are broadcast when ``ledger_codes`` has at most
-    ``MAX_BROADCAST_ROWS`` rows (checked with a bounded count); otherwise the
-    joins are left to the planner.
+    All twelve joins probe the same relation on the same composite key, so
+    Spark builds (and, when broadcast, ships) it once and reuses it.  It is
+    broadcast when ``ledger_codes`` has at most ``MAX_BROADCAST_ROWS`` rows
+    (bounded count); otherwise the joins are shuffle joins on (Dimension, Id).
     """
     if broadcast is None:
         broadcast = has_at_most(codes, MAX_BROADCAST_ROWS)
+    table = code_rows(codes)
+    if broadcast:
+        table = F.broadcast(table)
     out = pairs
-    for dimension, fk, columns in CODE_LOOKUPS:
-        lst = code_list(codes, dimension, columns)
-        if broadcast:
-            lst = F.broadcast(lst)
-        key = f"_code_{dimension}"
-        out = out.join(lst, out[fk] == lst[key], "left").drop(key)
+    for i, (dimension, fk, columns) in enumerate(CODE_LOOKUPS):
+        name = f"_code{i}"
+        probe = out.withColumn("_probe", F.lit(dimension))
+        lst = table.alias(name)
+        cond = ((c("_probe") == c(f"{name}._dim")) & (c(fk) == c(f"{name}._id")))
+        if dimension == "Projects":
+            added = [c(f"{name}._id").alias("ProjectCodeId")]
+        else:
+            added = [c(f"{name}.{CODE_VALUES[k]}").alias(v) for k, v in columns.items()]
+        out = probe.join(lst, cond, "left").select(*[c(x) for x in out.columns], *added)
     return out
 
 
@@ -269,9 +281,9 @@ def with_amount_texts(df: DataFrame) -> DataFrame:
         "*",
         F.when(text_is(cur, HOME_CURRENCY), amount)
          .when(cur.isNull(), F.lit(None).cast("string"))
-         .otherwise(concat_text(F.regexp_replace(amount, r"\.", ","), cur))
+         .otherwise(concat_text(F.translate(amount, ".", ","), cur))
          .alias("PlatnosciKwotaText"),
-        F.regexp_replace(money_text(c("PlatnosciKwotaKsiegi")), r"\.", ",")
+        F.translate(money_text(c("PlatnosciKwotaKsiegi")), ".", ",")
          .alias("PlatnosciKwotaKsiegiText"))
 
 

@@ -71,10 +71,28 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(folder, name)).select(*schema.names)
 
 
+#: Tables whose size is fixed (code lists, the report tree); all others grow with volume.
+FIXED_TABLES = frozenset({"ledger_codes", "tree_nodes"})
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    A growing table stored as a few large files (or one row group) would
+    otherwise run every narrow step downstream - JSON parsing, broadcast
+    joins, column derivation - in a handful of tasks.  Scans that already have
+    enough partitions (any table at scale) are returned unchanged, so no
+    shuffle is added there.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 class LedgerTables:
     """Lazy, typed access to the ledger tables of one folder.
 
-    ``tables.accounts`` reads ``<folder>/accounts.parquet`` on first use.
+    ``tables.accounts`` reads ``<folder>/accounts.parquet`` on first use;
+    growing tables are spread over the cluster's cores (see :func:`spread`).
     Individual tables may be replaced (``tables.with_table(name, df)``), which
     is how streaming jobs and tests substitute their own inputs.
     """
@@ -93,7 +111,8 @@ class LedgerTables:
         if name not in self._frames:
             if self.folder is None:
                 raise KeyError(f"table {name!r} was not given and no folder is set")
-            self._frames[name] = read_table(self.spark, self.folder, name)
+            df = read_table(self.spark, self.folder, name)
+            self._frames[name] = df if name in FIXED_TABLES else spread(df)
         return self._frames[name]
 
     def with_table(self, name: str, df: DataFrame) -> "LedgerTables":
