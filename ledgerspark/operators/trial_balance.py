@@ -48,7 +48,8 @@ def leaf_accounts(pl_accounts: DataFrame) -> DataFrame:
     keyed = pl_accounts.withColumn("_node", paths.path_key(c("Node")))
     parents = (pl_accounts.select("TenantId", paths.parent_key(c("Node")).alias("_node"))
                .filter(c("_node").isNotNull()).distinct())
-    return keyed.join(parents, on=["TenantId", "_node"], how="left_anti").drop("_node")
+    return (keyed.join(parents, on=["TenantId", "_node"], how="left_anti")
+            .select(*pl_accounts.columns))
 
 
 # --------------------------------------------------------------------------- mappings
@@ -166,5 +167,5 @@ def describe_positions(side: DataFrame, tree_nodes: DataFrame, accounts: DataFra
     accts = accounts.select(c("Id").alias("AccountId"), "Symbol", "Name")
     return (side.join(lines, on="TreeNodeId", how="inner")
             .join(accts, on="AccountId", how="inner")
-            .select(*keys, c("TreeNodeId").alias("Id"), "AccountId", "Symbol", "Name",
+            .select(*keys, c("TreeNodeId").cast("bigint").alias("Id"), "AccountId", "Symbol", "Name",
                     "Description", "IsNegative", "ReportNode", "Saldo"))

@@ -33,8 +33,9 @@ def replaced_postings(tables: LedgerTables, existing: DataFrame, start, end) ->
     """The postings table after replacing the window's statements (lazy)."""
     in_window = window_statements(tables.bank_statement_details, start, end)
     fresh = posting_rows(tables, statements=in_window)
-    kept = existing.select(*POSTING_COLUMN_NAMES).join(in_window.select(ID), on=ID,
-                                                       how="left_anti")
+    kept = (existing.select(*POSTING_COLUMN_NAMES)
+            .join(in_window.select(ID), on=ID, how="left_anti")
+            .select(*POSTING_COLUMN_NAMES))
     return kept.unionByName(fresh.select(*POSTING_COLUMN_NAMES))
 
 
