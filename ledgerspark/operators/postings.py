@@ -11,8 +11,8 @@ column expressions and fuse into one code-generated stage.
 
 Physical shape: statement-level records (statement + accountant + key account,
 at most a few rows per statement) are joined to the positions with an *inner*
-join, and statements without positions are added back with an anti join
-against the per-statement totals.  An inner join lets adaptive execution split
+join, and statements without positions are added back through a left join
+with the per-statement totals.  An inner join lets adaptive execution split
 the partition of a statement that carries a large share of all positions; a
 left outer join from statements could not split that (preserved-side) skew.
 """
@@ -91,15 +91,21 @@ def attach_dimensions(statements: DataFrame, controlling: DataFrame, accountant:
                       key_account: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """All statement pairs with their position share (``Percentage``).
 
-    Positions of unknown or NULL statement ids appear nowhere.
+    Positions of unknown or NULL statement ids appear nowhere.  Statements
+    meet their positions through an inner join (splittable when one statement
+    is skewed); statements without positions are found by a left join with the
+    per-statement totals.  Both branches read the same statement records,
+    partitioned the same way, so Spark computes them once and reuses them.
     """
     if totals is None:
         totals = document_totals(controlling)
-    records = statement_records(statements, accountant, key_account)
+    records = statement_records(statements.filter(c(ID).isNotNull()), accountant, key_account)
     positions = (controlling.filter(c(ID).isNotNull())
                  .join(totals.select(ID, "DocumentAmount"), on=ID, how="inner"))
     matched = with_share(records.join(positions, on=ID, how="inner"))
-    unmatched = records.join(totals.select(ID), on=ID, how="left_anti")
+    allocated = totals.select(ID, F.lit(True).alias("_allocated"))
+    unmatched = (records.join(allocated, on=ID, how="left")
+                 .filter(c("_allocated").isNull()).drop("_allocated"))
     for name, dtype in [("CostAccountId", T.LongType()), ("DeferredAccountId", T.LongType()),
                         ("ExpenseDate", T.TimestampNTZType()), ("PositionAmount", MONEY),
                         ("DocumentAmount", T.DecimalType(28, 2)),
@@ -128,40 +134,30 @@ CODE_LOOKUPS = [
 ]
 
 
-#: Code-table columns a lookup may return, and their names inside the lookup relation.
-CODE_VALUES = {"EnovaId": "_enova", "Number": "_number", "Name": "_name"}
-
-
-def code_rows(codes: DataFrame) -> DataFrame:
-    """The code table as one lookup relation keyed by (Dimension, Id)."""
-    return codes.select(c("Dimension").alias("_dim"), c("Id").alias("_id"),
-                        *[c(k).alias(v) for k, v in CODE_VALUES.items()])
+def code_list(codes: DataFrame, dimension: str, columns: dict[str, str]) -> DataFrame:
+    """One code list: its ``Id`` as the lookup key and the requested columns renamed."""
+    key = f"_code_{dimension}"
+    return (codes.filter(c("Dimension") == F.lit(dimension))
+            .select(c("Id").alias(key), *[c(k).alias(v) for k, v in columns.items()]))
 
 
 def lookup_codes(pairs: DataFrame, codes: DataFrame, broadcast: bool | None = None) -> DataFrame:
     """Left-joins the twelve code lists, each found by (Dimension, Id).
 
-    All twelve joins probe the same relation on the same composite key, so
-    Spark builds (and, when broadcast, ships) it once and reuses it.  It is
-    broadcast when ``ledger_codes`` has at most ``MAX_BROADCAST_ROWS`` rows
-    (bounded count); otherwise the joins are shuffle joins on (Dimension, Id).
+    Each list is filtered to its dimension before the join, so a broadcast
+    ships only that list.  Lists are broadcast when ``ledger_codes`` as a whole
+    has at most ``MAX_BROADCAST_ROWS`` rows (one bounded count); otherwise the
+    joins are shuffle joins on the code id.
     """
     if broadcast is None:
         broadcast = has_at_most(codes, MAX_BROADCAST_ROWS)
-    table = code_rows(codes)
-    if broadcast:
-        table = F.broadcast(table)
     out = pairs
-    for i, (dimension, fk, columns) in enumerate(CODE_LOOKUPS):
-        name = f"_code{i}"
-        probe = out.withColumn("_probe", F.lit(dimension))
-        lst = table.alias(name)
-        cond = ((c("_probe") == c(f"{name}._dim")) & (c(fk) == c(f"{name}._id")))
-        if dimension == "Projects":
-            added = [c(f"{name}._id").alias("ProjectCodeId")]
-        else:
-            added = [c(f"{name}.{CODE_VALUES[k]}").alias(v) for k, v in columns.items()]
-        out = probe.join(lst, cond, "left").select(*[c(x) for x in out.columns], *added)
+    for dimension, fk, columns in CODE_LOOKUPS:
+        lst = code_list(codes, dimension, columns)
+        if broadcast:
+            lst = F.broadcast(lst)
+        key = f"_code_{dimension}"
+        out = out.join(lst, out[fk] == lst[key], "left").drop(key)
     return out
 
 
