@@ -175,7 +175,7 @@ def thin_cap_report(spark: SparkSession, folder: str, tenant_id=None, create_dat
 
 def _all(spark: SparkSession, folder: str) -> P.ThinCapRun:
     t = _tables(spark, folder)
-    return P.ThinCapRun(t, P.all_snapshots(t))
+    return P.ThinCapRun(t, P.all_snapshots(t), every_snapshot=True)
 
 
 def thin_cap_reports_all(spark: SparkSession, folder: str) -> DataFrame:

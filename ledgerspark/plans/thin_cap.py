@@ -37,11 +37,17 @@ def one_snapshot(tables: LedgerTables, tenant_id: int, create_date) -> DataFrame
 
 
 class ThinCapRun:
-    """All stages of the thin-cap computation for ``snapshots``."""
+    """All stages of the thin-cap computation for ``snapshots``.
 
-    def __init__(self, tables: LedgerTables, snapshots: DataFrame):
+    ``every_snapshot=True`` says that ``snapshots`` holds every snapshot of the
+    tables (as :func:`all_snapshots` does); the inputs then need no
+    restriction to the requested snapshots and those semi joins are skipped.
+    """
+
+    def __init__(self, tables: LedgerTables, snapshots: DataFrame, every_snapshot: bool = False):
         self.t = tables
         self.snapshots = snapshots
+        self.every_snapshot = every_snapshot
 
     @cached_property
     def tree(self) -> DataFrame:
@@ -49,16 +55,18 @@ class ThinCapRun:
 
     @cached_property
     def leaves(self) -> DataFrame:
-        tenants = self.snapshots.select("TenantId").distinct()
-        pl = TB.tenant_accounts(self.t.accounts).join(tenants, on="TenantId", how="left_semi")
+        pl = TB.tenant_accounts(self.t.accounts)
+        if not self.every_snapshot:
+            tenants = self.snapshots.select("TenantId").distinct()
+            pl = pl.join(tenants, on="TenantId", how="left_semi")
         return TB.leaf_accounts(pl)
 
     @cached_property
     def leaf_amounts(self) -> DataFrame:
         """Balance rows of leaf P&L accounts at the requested stamps."""
         leaf = self.leaves.select(c("Id").alias("AccountId"), "TenantId")
-        return (self.t.trial_balance_amounts.join(leaf, on="AccountId", how="inner")
-                .join(self.snapshots, on=KEYS, how="left_semi"))
+        rows = self.t.trial_balance_amounts.join(leaf, on="AccountId", how="inner")
+        return rows if self.every_snapshot else rows.join(self.snapshots, on=KEYS, how="left_semi")
 
     @cached_property
     def versions(self) -> DataFrame:
