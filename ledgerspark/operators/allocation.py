@@ -30,12 +30,15 @@ def document_totals(controlling: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("Positions")))
 
 
-def with_share(positions: DataFrame) -> DataFrame:
+def with_share(positions: DataFrame, null_on_zero_total: bool = False) -> DataFrame:
     """Adds ``Percentage = PositionAmount / DocumentAmount`` (``decimal(38,20)``).
 
-    A zero total raises a division error (ANSI), as in the source system.
+    A zero total raises a division error (ANSI), as in the source system;
+    ``null_on_zero_total=True`` gives a NULL share (the whole amount) instead.
     """
-    return positions.withColumn("Percentage", F.col("PositionAmount") / F.col("DocumentAmount"))
+    share = (F.try_divide(F.col("PositionAmount"), F.col("DocumentAmount")) if null_on_zero_total
+             else F.col("PositionAmount") / F.col("DocumentAmount"))
+    return positions.withColumn("Percentage", share)
 
 
 def allocation_shares(controlling: DataFrame, totals: DataFrame | None = None) -> DataFrame:

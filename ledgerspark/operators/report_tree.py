@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from ledgerspark.functions import paths
 from ledgerspark.functions.text import fold, is_blank, text_equals
+from ledgerspark.operators.documents import json_document, report_envelope
 from ledgerspark.operators.joins import broadcast_if_small
 from ledgerspark.operators.trial_balance import THIN_CAP_REPORTS
 
@@ -163,13 +164,15 @@ def descendant_pairs(lines: DataFrame) -> DataFrame:
     return top.join(under, on="_anc", how="inner").select("TopId", "DescendantId").distinct()
 
 
-def rollup_report(filled: DataFrame, keys: list[str]) -> DataFrame:
+def rollup_report(filled: DataFrame, keys: list[str], multiply_top_lines: bool = True) -> DataFrame:
     """Value of each report row group (root line excluded).
 
     For a group of ``k`` rows with balance sum ``sp``: a top line (its Node's
     parent is the root) with ``n`` rows summing to ``sc`` at or under its
     aggregation path gets ``sp x max(n, 1)`` when ``sp`` is not zero, else
     ``k x sc / 2``; other lines get ``sp``, or NULL when ``sp`` is zero.
+    ``multiply_top_lines=False`` reports a top line's own non-zero balance
+    ``sp`` as it is, without the factor ``n``.
     """
     group = ["Id", "Node", "ReportNode", "Description", "Symbol", "Name", "IsNegative"]
     groups = (filled.filter(c("Id") != ROOT_LINE)
@@ -180,7 +183,8 @@ def rollup_report(filled: DataFrame, keys: list[str]) -> DataFrame:
     desc = descendant_totals(filled, keys)
     joined = groups.join(desc, on=[*keys, "_anc"], how="left")
     n = F.coalesce(c("n"), F.lit(0))
-    value = (F.when(c("sp") != 0, c("sp") * F.greatest(n, F.lit(1)))
+    factor = F.greatest(n, F.lit(1)) if multiply_top_lines else F.lit(1)
+    value = (F.when(c("sp") != 0, c("sp") * factor)
               .otherwise(c("k") * c("sc") / F.lit(2)))
     return joined.select(*keys, *group, value.cast(REPORT_VALUE).alias("SaldoCount"))
 
@@ -224,19 +228,22 @@ def present_report(rows: DataFrame, keys: list[str]) -> DataFrame:
         F.coalesce(c("Name"), F.lit("")).alias("Name"))
 
 
+def tree_order() -> list[Column]:
+    """Depth-first by display path (levels as integers), then Name ignoring case."""
+    return [paths.sort_key(c("Node")), fold(c("Name"))]
+
+
+def order_tree(rows: DataFrame) -> DataFrame:
+    """Report rows in document order: a subtotal precedes its accounts (ties in any order)."""
+    return rows.orderBy(*tree_order())
+
+
 def report_documents(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """JSON document per snapshot: rows ordered by Node (as integers), then Name ignoring case.
+    """Thin-cap document (``ReportId`` 22) per ``keys`` group.
 
-    Each row is serialised in parallel; only finished member texts of one
-    document meet in one task.  With no keys, one row - or none when there
-    are no report rows.
+    Members ``Id`` (omitted when NULL), ``Description``, ``Value``,
+    ``Account``, ``Name``.  With no keys, one row - or none when there are no
+    report rows.
     """
-    member = F.to_json(F.struct("Id", "Description", "Value", "Account", "Name"))
-    entry = F.struct(paths.sort_key(c("Node")).alias("a"), fold(c("Name")).alias("b"),
-                     member.alias("e"))
-    agg = F.collect_list(entry).alias("_rows")
-    grouped = rows.groupBy(*keys).agg(agg) if keys else rows.agg(agg).filter(
-        F.size(c("_rows")) > 0)
-    body = F.array_join(F.transform(F.sort_array(c("_rows")), lambda x: x["e"]), ",")
-    return grouped.select(*keys, F.lit(THIN_CAP_REPORT).alias("ReportId"),
-                          F.concat(F.lit("["), body, F.lit("]")).alias("Data"))
+    doc = json_document(rows, ["Id", "Description", "Value", "Account", "Name"], tree_order(), keys)
+    return report_envelope(doc, THIN_CAP_REPORT, keep_empty=False)

@@ -54,17 +54,20 @@ def leaf_accounts(pl_accounts: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- mappings
 
-def mapping_as_of(versions: DataFrame, at) -> DataFrame:
+def mapping_as_of(versions: DataFrame, at, latest_date_wins: bool = False) -> DataFrame:
     """Mapping version per account in force at one time.
 
     Among versions dated at or before ``at``: the largest ``Id`` wins (even if
-    a lower id is dated later); ``CreateDate`` is the latest such date.
+    a lower id is dated later); ``CreateDate`` is the latest such date.  With
+    ``latest_date_wins=True`` the version with the latest date wins instead
+    (ties: the larger id) and ``Id`` is that version's.
     """
     stamp = at if isinstance(at, Column) else F.lit(at).cast("timestamp_ntz")
+    order = F.struct("CreateDate", "Id") if latest_date_wins else c("Id")
     return (versions.filter(c("CreateDate") <= stamp)
             .groupBy("AccountId")
-            .agg(F.max("Id").alias("Id"), F.max("CreateDate").alias("CreateDate"),
-                 F.max_by("MapEntryId", "Id").alias("MapEntryId")))
+            .agg(F.max_by("Id", order).alias("Id"), F.max("CreateDate").alias("CreateDate"),
+                 F.max_by("MapEntryId", order).alias("MapEntryId")))
 
 
 def mapping_as_of_each(versions: DataFrame, requests: DataFrame) -> DataFrame:

@@ -88,6 +88,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
+def typed_scan(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Reads the declared columns of one table with their declared types."""
+    return read_table(spark, folder, table)
+
+
 class LedgerTables:
     """Lazy, typed access to the ledger tables of one folder.
 

@@ -182,3 +182,10 @@ def test_zero_position_total_fails(spark):
     )
     with pytest.raises(ArithmeticException):
         bank_postings(tables).collect()
+
+
+def test_zero_position_total_gives_whole_amount_on_request(spark):
+    from ledgerspark.operators.allocation import with_share
+    df = spark.createDataFrame([(D("10.00"), D("0.00"))],
+                               "PositionAmount decimal(18,2), DocumentAmount decimal(28,2)")
+    assert with_share(df, null_on_zero_total=True).first()["Percentage"] is None

@@ -135,3 +135,16 @@ def test_paths_compare_as_integers(spark):
     assert order == ["/", "/1/", "/1/9/", "/1/10/", "/2/", "/10/"]
     keys = df.select(paths.parent_key(F.col("n")).alias("p"), paths.path_key(F.col("n")).alias("k"))
     assert {tuple(r) for r in keys.collect()} >= {(None, "/"), ("/1/", "/1/10/"), ("/", "/10/")}
+
+
+def test_optional_corrections(spark, tables):
+    from ledgerspark.operators import trial_balance as TB
+    versions = tables.trial_balance_map_entries
+    default = {r["AccountId"]: r["Id"] for r in TB.mapping_as_of(versions, LATER).collect()}
+    by_date = {r["AccountId"]: r["Id"] for r in TB.mapping_as_of(versions, LATER, True).collect()}
+    assert default[201] == 21 and by_date[201] == 21
+    assert default[101] == 9 and by_date[101] == 9
+    run = ThinCapRun(tables, one_snapshot(tables, 1, S))
+    plain = RT.rollup_report(run.filled, ["TenantId", "CreateDate"], multiply_top_lines=False)
+    values = {(r["Id"], r["Symbol"]): r["SaldoCount"] for r in plain.collect()}
+    assert values[(340, "700")] == D("-70")
