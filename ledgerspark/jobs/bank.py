@@ -223,3 +223,14 @@ def bank_postings_incremental(spark: SparkSession, folder: str, table_root: str,
     from ledgerspark.sources.versioned import VersionedTable
     repost_window(_tables(spark, folder), table_root, start, end)
     return VersionedTable(spark, table_root).read()
+
+
+def posting_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Import documents per key and statement with row counts and totals."""
+    return R.posting_documents(posting_rows(_tables(spark, folder)))
+
+
+def position_total_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Statements whose positions do not add up to their original amount."""
+    t = _tables(spark, folder)
+    return R.position_total_mismatch(t.bank_statement_details, t.dimensions_controlling)

@@ -139,3 +139,41 @@ def payment_amount_quantiles(statements: DataFrame, accuracy: int = 10_000) -> D
             .select("Currency", "Statements",
                     *[c("q")[i].cast(MONEY).alias(n) for i, n in
                       enumerate(["Q25", "Q50", "Q75", "Q99"])]))
+
+
+def posting_documents(postings: DataFrame) -> DataFrame:
+    """Import documents: posting rows grouped by import key and statement.
+
+    The target system merges rows sharing an import key into one document;
+    this shows, per key and statement, how many rows it gets and their
+    signed net (debit minus credit), VAT and gross totals, so an import can
+    be reconciled before it is sent.
+    """
+    kwota = c("OpisAnalitycznyKwota")
+    signed = F.when(c("OpisAnalitycznyWymiar") == "wn", kwota).otherwise(-kwota)
+    return (postings.groupBy("Klucz", ID)
+            .agg(F.count(F.lit(1)).alias("Rows"),
+                 F.min("NumerDokumentu").alias("NumerDokumentu"),
+                 F.min("PodmiotKod").alias("PodmiotKod"),
+                 F.min("DataDokumentu").alias("DataDokumentu"),
+                 F.sum(signed).cast(TOTAL).alias("Net"),
+                 F.sum("NagEwidencjiVATElementyVAT").cast(TOTAL).alias("VAT"),
+                 F.count(F.when(c("NagEwidencjiVATElementyClass").isNotNull(), True))
+                  .alias("VatRows")))
+
+
+def position_total_mismatch(statements: DataFrame, controlling: DataFrame) -> DataFrame:
+    """Statements whose cost positions do not add up to the amount they split.
+
+    Positions normally split the statement's original amount; where their
+    total differs (or is NULL), every pro-rata amount of the statement is
+    scaled by the wrong base.  One row per existing statement with positions
+    and a differing total.
+    """
+    totals = document_totals(controlling)
+    return (statements.select(ID, "OriginalCurrencyAmount", "OriginalCurrency")
+            .join(totals, on=ID, how="inner")
+            .filter(~c("DocumentAmount").eqNullSafe(c("OriginalCurrencyAmount")))
+            .select(ID, "OriginalCurrency", "OriginalCurrencyAmount", "DocumentAmount",
+                    (c("DocumentAmount") - c("OriginalCurrencyAmount")).cast(TOTAL)
+                    .alias("Difference"), "Positions"))

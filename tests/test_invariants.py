@@ -52,3 +52,13 @@ def test_result_does_not_depend_on_partitioning(spark, sf001):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert before == after
+
+
+def test_posting_documents_cover_every_posting_row(spark, sf001):
+    docs = bank.posting_documents(spark, sf001)
+    rows = bank.bank_postings(spark, sf001)
+    assert docs.agg(F.sum("Rows")).first()[0] == rows.count()
+    net = rows.select(F.sum(F.when(F.col("OpisAnalitycznyWymiar") == "wn", F.col("OpisAnalitycznyKwota"))
+                            .otherwise(-F.col("OpisAnalitycznyKwota")))).first()[0]
+    assert docs.agg(F.sum("Net")).first()[0] == net
+    assert docs.groupBy("Klucz", "BankStatementDetailId").count().filter("count > 1").count() == 0
