@@ -41,7 +41,7 @@ def _run(spark, folder, tenant_id=None, create_date=None) -> tuple[P.ThinCapRun,
         dt, ds = default_snapshot(t)
         tenant_id = dt if tenant_id is None else tenant_id
         create_date = ds if create_date is None else create_date
-    return P.ThinCapRun(t, P.one_snapshot(t, tenant_id, create_date)), tenant_id, create_date
+    return P.ThinCapRun.single(t, tenant_id, create_date), tenant_id, create_date
 
 
 def _stamps(tables: LedgerTables):

@@ -44,10 +44,25 @@ class ThinCapRun:
     restriction to the requested snapshots and those semi joins are skipped.
     """
 
-    def __init__(self, tables: LedgerTables, snapshots: DataFrame, every_snapshot: bool = False):
+    def __init__(self, tables: LedgerTables, snapshots: DataFrame, every_snapshot: bool = False,
+                 tenant_id: int | None = None, create_date=None):
         self.t = tables
         self.snapshots = snapshots
         self.every_snapshot = every_snapshot
+        # Literal restrictions of a single-snapshot run; they reach the Parquet
+        # scans as pushed filters, so only that tenant's accounts, that stamp's
+        # balance rows and the versions dated up to it are read.
+        self.tenant_id = tenant_id
+        self.create_date = create_date
+
+    @classmethod
+    def single(cls, tables: LedgerTables, tenant_id: int, create_date) -> "ThinCapRun":
+        """The run for one tenant and one exact stamp."""
+        return cls(tables, one_snapshot(tables, tenant_id, create_date),
+                   tenant_id=tenant_id, create_date=create_date)
+
+    def _stamp(self):
+        return F.lit(self.create_date).cast("timestamp_ntz")
 
     @cached_property
     def tree(self) -> DataFrame:
@@ -55,7 +70,7 @@ class ThinCapRun:
 
     @cached_property
     def leaves(self) -> DataFrame:
-        pl = TB.tenant_accounts(self.t.accounts)
+        pl = TB.tenant_accounts(self.t.accounts, self.tenant_id)
         if not self.every_snapshot:
             tenants = self.snapshots.select("TenantId").distinct()
             pl = pl.join(tenants, on="TenantId", how="left_semi")
@@ -65,14 +80,20 @@ class ThinCapRun:
     def leaf_amounts(self) -> DataFrame:
         """Balance rows of leaf P&L accounts at the requested stamps."""
         leaf = self.leaves.select(c("Id").alias("AccountId"), "TenantId")
-        rows = self.t.trial_balance_amounts.join(leaf, on="AccountId", how="inner")
+        amounts = self.t.trial_balance_amounts
+        if self.create_date is not None:
+            amounts = amounts.filter(c("CreateDate") == self._stamp())
+        rows = amounts.join(leaf, on="AccountId", how="inner")
         return rows if self.every_snapshot else rows.join(self.snapshots, on=KEYS, how="left_semi")
 
     @cached_property
     def versions(self) -> DataFrame:
         """Mapping version in force for each leaf account with a balance, per snapshot."""
         requests = self.leaf_amounts.select("AccountId", *KEYS).distinct()
-        return TB.mapping_as_of_each(self.t.trial_balance_map_entries, requests)
+        versions = self.t.trial_balance_map_entries
+        if self.create_date is not None:
+            versions = versions.filter(c("CreateDate") <= self._stamp())
+        return TB.mapping_as_of_each(versions, requests)
 
     @cached_property
     def current(self) -> DataFrame:

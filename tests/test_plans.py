@@ -36,3 +36,9 @@ def test_snapshot_filter_reaches_scan(spark, sf0001):
 def test_scan_reads_only_needed_columns(spark, sf0001):
     plan = physical(bank.document_totals(spark, sf0001))
     assert "ReadSchema: struct<BankStatementDetailId:bigint,PositionAmount:decimal(18,2)>" in plan
+
+
+def test_single_snapshot_report_reads_one_tenant_and_stamp(spark, sf0001):
+    plan = physical(thin_cap.thin_cap_report(spark, sf0001))
+    assert "EqualTo(TenantId," in plan
+    assert "EqualTo(CreateDate," in plan

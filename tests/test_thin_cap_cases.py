@@ -74,7 +74,7 @@ def tables(spark):
 
 
 def report_rows(tables, tenant):
-    run = ThinCapRun(tables, one_snapshot(tables, tenant, S))
+    run = ThinCapRun.single(tables, tenant, S)
     return [(r["Id"], r["Description"], r["Value"], r["Account"], r["Name"])
             for r in run.presented.orderBy("Node", "Account").collect()]
 
@@ -110,7 +110,7 @@ def test_all_snapshots_equal_single_runs(tables):
 
 
 def test_document_order_and_members(tables):
-    run = ThinCapRun(tables, one_snapshot(tables, 1, S))
+    run = ThinCapRun.single(tables, 1, S)
     [doc] = RT.report_documents(run.presented.drop("TenantId", "CreateDate"), []).collect()
     items = json.loads(doc["Data"])
     assert doc["ReportId"] == 22
@@ -122,7 +122,7 @@ def test_document_order_and_members(tables):
 def test_empty_tree_gives_no_document(spark):
     tables = ledger(spark, tree_nodes=[{"Id": 202, "ReportId": 22, "Node": "/3/",
                                         "ReportNode": "/3/", "Description": "x"}])
-    run = ThinCapRun(tables, one_snapshot(tables, 1, S))
+    run = ThinCapRun.single(tables, 1, S)
     assert RT.report_documents(run.presented.drop("TenantId", "CreateDate"), []).count() == 0
 
 
@@ -144,7 +144,7 @@ def test_optional_corrections(spark, tables):
     by_date = {r["AccountId"]: r["Id"] for r in TB.mapping_as_of(versions, LATER, True).collect()}
     assert default[201] == 21 and by_date[201] == 21
     assert default[101] == 9 and by_date[101] == 9
-    run = ThinCapRun(tables, one_snapshot(tables, 1, S))
+    run = ThinCapRun.single(tables, 1, S)
     plain = RT.rollup_report(run.filled, ["TenantId", "CreateDate"], multiply_top_lines=False)
     values = {(r["Id"], r["Symbol"]): r["SaldoCount"] for r in plain.collect()}
     assert values[(340, "700")] == D("-70")
