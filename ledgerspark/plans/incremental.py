@@ -29,10 +29,28 @@ def window_statements(statements: DataFrame, start, end) -> DataFrame:
     return statements.filter((c("PaymentDate") >= lo) & (c("PaymentDate") < hi))
 
 
+def scoped_to(tables: LedgerTables, statements: DataFrame) -> LedgerTables:
+    """The tables with positions and records narrowed to the given statements.
+
+    A statement's totals and pairs depend only on its own positions and
+    records, so the run aggregates and shuffles the window's rows only; the
+    statement list is small and the semi joins can be broadcast.
+    """
+    ids = statements.select(ID)
+    enova = statements.select("EnovaId").filter(c("EnovaId").isNotNull()).distinct()
+    return (tables
+            .with_table("dimensions_controlling",
+                        tables.dimensions_controlling.join(ids, on=ID, how="left_semi"))
+            .with_table("dimensions_accountant",
+                        tables.dimensions_accountant.join(ids, on=ID, how="left_semi"))
+            .with_table("dimensions_key_account",
+                        tables.dimensions_key_account.join(enova, on="EnovaId", how="left_semi")))
+
+
 def replaced_postings(tables: LedgerTables, existing: DataFrame, start, end) -> DataFrame:
     """The postings table after replacing the window's statements (lazy)."""
     in_window = window_statements(tables.bank_statement_details, start, end)
-    fresh = posting_rows(tables, statements=in_window)
+    fresh = posting_rows(scoped_to(tables, in_window), statements=in_window)
     kept = (existing.select(*POSTING_COLUMN_NAMES)
             .join(in_window.select(ID), on=ID, how="left_anti")
             .select(*POSTING_COLUMN_NAMES))
