@@ -63,10 +63,6 @@ ACCOUNTANT_COLUMNS = {
     "ExchangeRate": "ExchangeRate",
 }
 
-POSITION_COLUMNS = ["CostAccountId", "DeferredAccountId", "ExpenseDate", "PositionAmount",
-                    "DocumentAmount", "Percentage"]
-
-
 # --------------------------------------------------------------------------- pairs
 
 def statement_records(statements: DataFrame, accountant: DataFrame,

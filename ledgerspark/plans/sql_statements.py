@@ -12,6 +12,6 @@ from pathlib import Path
 HERE = Path(__file__).resolve().parent
 
 
-def reference_sql() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     """``{job name: SQL text}`` for every ``.sql`` file beside this module."""
     return {p.stem: p.read_text(encoding="utf-8") for p in sorted(HERE.glob("*.sql"))}
