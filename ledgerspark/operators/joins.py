@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest number of rows a code list or report tree may have to be broadcast.
-MAX_BROADCAST_ROWS = 2_000_000
+#: Largest number of rows a code table or report tree may have to be broadcast
+#: (a few narrow columns: about 15 MB at the bound).
+MAX_BROADCAST_ROWS = 250_000
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
