@@ -15,8 +15,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.operators.joins import broadcast_if_small
+
 ID = "BankStatementDetailId"
 
+#: A statement with more positions than this is "hot": its positions are
+#: spread over ``SALT_BUCKETS`` join partitions instead of one.
+HOT_POSITIONS = 50_000
+#: Number of buckets a hot statement's positions are spread over.
+SALT_BUCKETS = 32
+
 
 def document_totals(controlling: DataFrame) -> DataFrame:
     """Sum and count of positions per non-NULL statement id.
@@ -42,8 +50,49 @@ def with_share(positions: DataFrame, null_on_zero_total: bool = False) -> DataFr
 
 
 def allocation_shares(controlling: DataFrame, totals: DataFrame | None = None) -> DataFrame:
-    """Every position row with its statement total and its share of it."""
+    """Every position row with its statement total and its share of it.
+
+    Rows with a NULL statement id keep a NULL total and share.
+    """
     if totals is None:
         totals = document_totals(controlling)
-    joined = controlling.join(totals.select(ID, "DocumentAmount"), on=ID, how="left")
-    return with_share(joined).select(ID, "PositionAmount", "DocumentAmount", "Percentage")
+    keyed = controlling.filter(F.col(ID).isNotNull())
+    joined = salted_position_join(totals.select(ID, "DocumentAmount"), keyed, totals, how="left")
+    orphans = controlling.filter(F.col(ID).isNull()).withColumn(
+        "DocumentAmount", F.lit(None).cast("decimal(28,2)"))
+    return with_share(joined.unionByName(orphans, allowMissingColumns=True)).select(
+        ID, "PositionAmount", "DocumentAmount", "Percentage")
+
+
+def hot_statements(totals: DataFrame, threshold: int = HOT_POSITIONS) -> DataFrame:
+    """Ids of statements with more than ``threshold`` positions (at most rows / threshold ids)."""
+    return totals.filter(F.col("Positions") > threshold).select(ID, F.lit(True).alias("_hot"))
+
+
+def salted_position_join(statement_side: DataFrame, positions: DataFrame, totals: DataFrame,
+                         how: str = "inner", threshold: int = HOT_POSITIONS,
+                         buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Joins statement-level rows with position rows on the statement id.
+
+    Positions of a hot statement get a salt in ``[0, buckets)`` taken from
+    their row sequence (so even identical copies spread), and that
+    statement's rows on the other side are replicated once per salt; all other
+    statements keep salt 0.  The join on (id, salt) therefore splits a
+    statement holding a large share of all positions over ``buckets`` tasks
+    while leaving the rest hash-partitioned by id as before.  The hot list is
+    small by construction and broadcast after a bounded size check.
+
+    ``how`` is ``inner`` or ``left`` with the positions on the left (every
+    position finds its salt among the replicated statement rows).
+    """
+    hot = broadcast_if_small(hot_statements(totals, threshold))
+    salt = F.when(F.col("_hot"), F.pmod(F.monotonically_increasing_id(), F.lit(buckets))) \
+            .otherwise(F.lit(0)).cast("int")
+    replicas = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))) \
+                .otherwise(F.array(F.lit(0)))
+    pos = positions.join(hot, on=ID, how="left").withColumn("_salt", salt).drop("_hot")
+    side = (statement_side.join(hot, on=ID, how="left")
+            .withColumn("_salt", F.explode(replicas)).drop("_hot"))
+    if how == "left":
+        return pos.join(side, on=[ID, "_salt"], how="left").drop("_salt")
+    return side.join(pos, on=[ID, "_salt"], how="inner").drop("_salt")

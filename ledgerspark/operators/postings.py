@@ -29,7 +29,8 @@ from ledgerspark.functions.amounts import (MONEY, implied_rate, money_text, pror
                                            vat_from_gross)
 from ledgerspark.functions.text import (concat_text, is_blank, left, text_in, text_is,
                                         text_length)
-from ledgerspark.operators.allocation import ID, document_totals, with_share
+from ledgerspark.operators.allocation import (ID, document_totals, salted_position_join,
+                                              with_share)
 from ledgerspark.operators.joins import MAX_BROADCAST_ROWS, has_at_most
 
 c = F.col
@@ -87,21 +88,21 @@ def attach_dimensions(statements: DataFrame, controlling: DataFrame, accountant:
                       key_account: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """All statement pairs with their position share (``Percentage``).
 
-    Positions of unknown or NULL statement ids appear nowhere.  Statements
-    meet their positions through an inner join (splittable when one statement
-    is skewed); statements without positions are found by a left join with the
-    per-statement totals.  Both branches read the same statement records,
-    partitioned the same way, so Spark computes them once and reuses them.
+    Positions of unknown or NULL statement ids appear nowhere.  Statement
+    records are joined with their totals first (one row each); those with
+    positions meet them through a salted join that spreads a statement with
+    very many positions over many tasks, and those without are kept with
+    NULL position columns.
     """
     if totals is None:
         totals = document_totals(controlling)
     records = statement_records(statements.filter(c(ID).isNotNull()), accountant, key_account)
-    positions = (controlling.filter(c(ID).isNotNull())
-                 .join(totals.select(ID, "DocumentAmount"), on=ID, how="inner"))
-    matched = with_share(records.join(positions, on=ID, how="inner"))
-    allocated = totals.select(ID, F.lit(True).alias("_allocated"))
-    unmatched = (records.join(allocated, on=ID, how="left")
-                 .filter(c("_allocated").isNull()).drop("_allocated"))
+    flagged = records.join(totals.select(ID, "DocumentAmount", F.lit(True).alias("_allocated")),
+                           on=ID, how="left")
+    allocated = flagged.filter(c("_allocated").isNotNull()).drop("_allocated")
+    positions = controlling.filter(c(ID).isNotNull()).drop("DocumentAmount")
+    matched = with_share(salted_position_join(allocated, positions, totals, how="inner"))
+    unmatched = flagged.filter(c("_allocated").isNull()).drop("_allocated", "DocumentAmount")
     for name, dtype in [("CostAccountId", T.LongType()), ("DeferredAccountId", T.LongType()),
                         ("ExpenseDate", T.TimestampNTZType()), ("PositionAmount", MONEY),
                         ("DocumentAmount", T.DecimalType(28, 2)),

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from ledgerspark.functions.amounts import MONEY, prorate
 from ledgerspark.functions.text import fold
-from ledgerspark.operators.allocation import ID, document_totals
+from ledgerspark.operators.allocation import ID, document_totals, salted_position_join
 
 c = F.col
 TOTAL = T.DecimalType(28, 2)
@@ -96,15 +96,14 @@ def unallocated_statements(statements: DataFrame, controlling: DataFrame,
 def allocation_rounding_residue(statements: DataFrame, controlling: DataFrame) -> DataFrame:
     """How far the independently rounded position amounts drift from the statement amount.
 
-    The per-position amounts are summed with a ``groupBy`` (partial
-    aggregation), so a statement with very many positions costs no more than
-    others per task.
+    Positions meet their statement through the salted join and the
+    per-position amounts are summed with a ``groupBy`` (partial aggregation),
+    so a statement with very many positions is spread over many tasks.
     """
     totals = document_totals(controlling)
     stmt = statements.select(ID, "OriginalCurrencyAmount")
-    positions = (controlling.filter(c(ID).isNotNull())
-                 .join(totals.select(ID, "DocumentAmount"), on=ID, how="inner")
-                 .join(stmt, on=ID, how="inner"))
+    side = stmt.join(totals.select(ID, "DocumentAmount"), on=ID, how="inner")
+    positions = salted_position_join(side, controlling.filter(c(ID).isNotNull()), totals)
     allocated = prorate(c("OriginalCurrencyAmount"), c("PositionAmount") / c("DocumentAmount"))
     per_stmt = (positions.groupBy(ID)
                 .agg(F.count(F.lit(1)).alias("Positions"),

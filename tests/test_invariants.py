@@ -62,3 +62,25 @@ def test_posting_documents_cover_every_posting_row(spark, sf001):
                             .otherwise(-F.col("OpisAnalitycznyKwota")))).first()[0]
     assert docs.agg(F.sum("Net")).first()[0] == net
     assert docs.groupBy("Klucz", "BankStatementDetailId").count().filter("count > 1").count() == 0
+
+
+def test_salted_join_spreads_hot_statements_without_changing_rows(spark, sf001):
+    from tests.compare import bag
+    from ledgerspark.operators.allocation import document_totals, salted_position_join
+    t = LedgerTables.from_path(spark, sf001)
+    dc = t.dimensions_controlling.filter(F.col("BankStatementDetailId").isNotNull())
+    totals = document_totals(dc)
+    side = t.bank_statement_details.select("BankStatementDetailId", "OriginalCurrencyAmount")
+    plain = side.join(dc, "BankStatementDetailId", "inner")
+    salted = salted_position_join(side, dc, totals, threshold=100, buckets=7)
+    cols = plain.columns
+    assert totals.filter("Positions > 100").count() >= 1
+    assert bag(salted.select(*cols).collect()) == bag(plain.collect())
+    left = salted_position_join(totals.select("BankStatementDetailId", "DocumentAmount"), dc, totals,
+                                how="left", threshold=100, buckets=7)
+    assert left.count() == dc.count()
+    # the hot statement's rows are spread over several partitions of the join
+    hot_id = totals.orderBy(F.desc("Positions")).first()["BankStatementDetailId"]
+    parts = (salted.filter(F.col("BankStatementDetailId") == hot_id)
+             .select(F.spark_partition_id().alias("p")).distinct().count())
+    assert parts > 1
