@@ -132,12 +132,21 @@ def lines_per_snapshot(lines: DataFrame, snapshots: DataFrame | None, keys: list
 def fill_report_tree(lines: DataFrame, subtotals: DataFrame, keys: list[str],
                      snapshots: DataFrame | None = None,
                      report_ids=THIN_CAP_REPORTS) -> DataFrame:
-    """Subtotal and account rows under every line; a line without any gets one zero row."""
+    """Subtotal and account rows under every line; a line without any gets one zero row.
+
+    Lines meet their rows through an inner join (a line carrying very many
+    account rows can be split by adaptive execution), and lines without rows
+    are added by an anti join against the distinct (snapshot, line) keys.
+    """
     base = lines_per_snapshot(lines, snapshots, keys, report_ids).select(
         *keys, "Id", "Node", "ReportNode", "Description", "IsNegative")
     rows = subtotals.select(*keys, "Id", "Symbol", "Name", "Saldo")
-    return (base.join(rows, on=[*keys, "Id"], how="left")
-            .withColumn("Saldo", F.coalesce(c("Saldo"), F.lit(0).cast(SUBTOTAL_BALANCE))))
+    filled = base.join(rows, on=[*keys, "Id"], how="inner")
+    empty = (base.join(rows.select(*keys, "Id").distinct(), on=[*keys, "Id"], how="left_anti")
+             .select(*base.columns, F.lit(None).cast("string").alias("Symbol"),
+                     F.lit(None).cast("string").alias("Name"),
+                     F.lit(0).cast(SUBTOTAL_BALANCE).alias("Saldo")))
+    return filled.select(*base.columns, "Symbol", "Name", "Saldo").unionByName(empty)
 
 
 def descendant_totals(filled: DataFrame, keys: list[str]) -> DataFrame:
