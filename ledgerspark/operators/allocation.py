@@ -24,6 +24,7 @@ ID = "BankStatementDetailId"
 HOT_POSITIONS = 50_000
 #: Number of buckets a hot statement's positions are spread over.
 SALT_BUCKETS = 32
+SALT_SEED = 17
 
 
 def document_totals(controlling: DataFrame) -> DataFrame:
@@ -74,8 +75,9 @@ def salted_position_join(statement_side: DataFrame, positions: DataFrame, totals
                          buckets: int = SALT_BUCKETS) -> DataFrame:
     """Joins statement-level rows with position rows on the statement id.
 
-    Positions of a hot statement get a salt in ``[0, buckets)`` taken from
-    their row sequence (so even identical copies spread), and that
+    Positions of a hot statement get a random salt in ``[0, buckets)`` (so
+    even identical copies spread; Spark recomputes such a stage as a whole if
+    it has to retry it, so the salts stay consistent), and that
     statement's rows on the other side are replicated once per salt; all other
     statements keep salt 0.  The join on (id, salt) therefore splits a
     statement holding a large share of all positions over ``buckets`` tasks
@@ -86,8 +88,7 @@ def salted_position_join(statement_side: DataFrame, positions: DataFrame, totals
     position finds its salt among the replicated statement rows).
     """
     hot = broadcast_if_small(hot_statements(totals, threshold))
-    salt = F.when(F.col("_hot"), F.pmod(F.monotonically_increasing_id(), F.lit(buckets))) \
-            .otherwise(F.lit(0)).cast("int")
+    salt = F.when(F.col("_hot"), F.floor(F.rand(SALT_SEED) * buckets)).otherwise(F.lit(0)).cast("int")
     replicas = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))) \
                 .otherwise(F.array(F.lit(0)))
     pos = positions.join(hot, on=ID, how="left").withColumn("_salt", salt).drop("_hot")
