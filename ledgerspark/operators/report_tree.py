@@ -136,13 +136,16 @@ def fill_report_tree(lines: DataFrame, subtotals: DataFrame, keys: list[str],
 
     Lines meet their rows through an inner join (a line carrying very many
     account rows can be split by adaptive execution), and lines without rows
-    are added by an anti join against the distinct (snapshot, line) keys.
+    are added by an anti join against the subtotal rows (``AccountId`` NULL):
+    every line with rows has one, so that side holds a handful of rows per
+    line whatever the number of accounts.
     """
     base = lines_per_snapshot(lines, snapshots, keys, report_ids).select(
         *keys, "Id", "Node", "ReportNode", "Description", "IsNegative")
     rows = subtotals.select(*keys, "Id", "Symbol", "Name", "Saldo")
     filled = base.join(rows, on=[*keys, "Id"], how="inner")
-    empty = (base.join(rows.select(*keys, "Id").distinct(), on=[*keys, "Id"], how="left_anti")
+    has_rows = subtotals.filter(c("AccountId").isNull()).select(*keys, "Id")
+    empty = (base.join(has_rows, on=[*keys, "Id"], how="left_anti")
              .select(*base.columns, F.lit(None).cast("string").alias("Symbol"),
                      F.lit(None).cast("string").alias("Name"),
                      F.lit(0).cast(SUBTOTAL_BALANCE).alias("Saldo")))
