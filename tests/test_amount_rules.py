@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from decimal import ROUND_HALF_UP, Context, Decimal, localcontext
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.amounts import implied_rate, prorate, vat_from_gross
@@ -24,13 +26,25 @@ def expected_prorate(amount: Decimal, part: Decimal, total: Decimal) -> Decimal:
         return q(q(amount * share, 6), 2)
 
 
+MONEY_LIMIT = Decimal("1e16")
+
+
 @settings(max_examples=60, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.tuples(CENTS, CENTS, NONZERO), min_size=1, max_size=40))
 def test_prorate_rounds_share_then_six_then_two_places(spark, rows):
     data = [(Decimal(a).scaleb(-2), Decimal(p).scaleb(-2), Decimal(t).scaleb(-2)) for a, p, t in rows]
-    df = spark.createDataFrame(data, "a decimal(18,2), p decimal(18,2), t decimal(28,2)")
-    got = [r[0] for r in df.select(prorate(F.col("a"), F.col("p") / F.col("t"))).collect()]
-    assert got == [expected_prorate(a, p, t) for a, p, t in data]
+    fits = [r for r in data if abs(expected_prorate(*r)) < MONEY_LIMIT]
+    schema = "a decimal(18,2), p decimal(18,2), t decimal(28,2)"
+    if fits:
+        df = spark.createDataFrame(fits, schema)
+        got = [r[0] for r in df.select(prorate(F.col("a"), F.col("p") / F.col("t"))).collect()]
+        assert got == [expected_prorate(a, p, t) for a, p, t in fits]
+    overflow = [r for r in data if abs(expected_prorate(*r)) >= MONEY_LIMIT]
+    if overflow:
+        # a split amount that does not fit money fails the job instead of wrapping
+        df = spark.createDataFrame(overflow[:1], schema)
+        with pytest.raises(ArithmeticException):
+            df.select(prorate(F.col("a"), F.col("p") / F.col("t"))).collect()
 
 
 @settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
