@@ -28,6 +28,7 @@ def default_snapshot(tables: LedgerTables):
     """(tenant, stamp) with the most balance rows; ties to the lowest tenant, earliest stamp."""
     owners = tables.accounts.select(c("Id").alias("AccountId"), "TenantId")
     row = (tables.trial_balance_amounts.join(owners, on="AccountId", how="inner")
+           .filter(P.valid_snapshot())
            .groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"))
            .orderBy(c("n").desc(), "TenantId", "CreateDate").first())
     if row is None:

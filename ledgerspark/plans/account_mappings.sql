@@ -4,6 +4,7 @@
 WITH snapshots AS (
     SELECT a.TenantId, t.CreateDate
     FROM trial_balance_amounts t JOIN accounts a ON a.Id = t.AccountId
+    WHERE a.TenantId IS NOT NULL AND t.CreateDate IS NOT NULL
     GROUP BY a.TenantId, t.CreateDate
     ORDER BY COUNT(*) DESC, a.TenantId, t.CreateDate
     LIMIT 1

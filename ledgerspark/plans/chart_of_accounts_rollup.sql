@@ -21,6 +21,7 @@ rows AS (
     FROM trial_balance_amounts t
     JOIN acc a ON a.Id = t.AccountId
     LEFT JOIN net ON net.Id = t.EnovaAmountId
+    WHERE a.TenantId IS NOT NULL AND t.CreateDate IS NOT NULL
 ),
 snapshots AS (SELECT DISTINCT TenantId, CreateDate FROM rows)
 SELECT s.TenantId, s.CreateDate, a.Id AS AccountId, a.Symbol,

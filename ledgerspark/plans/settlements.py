@@ -107,12 +107,14 @@ IDENTITY = ["TypRozrachunku", "Numer", "Kontrahent"]
 def settlement_snapshot_diff(rows: DataFrame) -> DataFrame:
     """Item identities added or removed between consecutive stamps of each tenant.
 
+    Items without a stamp are not part of any sequence.
+
     The stamp sequence is computed on the (small) set of distinct stamps; the
     comparison itself is a pair of null-safe anti joins on the identity.
     """
     ids = (rows.groupBy("TenantId", "CreateDate", *[fold(c(k)).alias(f"_k_{k}") for k in IDENTITY])
            .agg(*[F.min(k).alias(k) for k in IDENTITY]))
-    stamps = rows.select("TenantId", "CreateDate").distinct()
+    stamps = rows.select("TenantId", "CreateDate").filter(c("CreateDate").isNotNull()).distinct()
     w = Window.partitionBy("TenantId").orderBy("CreateDate")
     steps = (stamps.withColumn("PreviousCreateDate", F.lag("CreateDate").over(w))
              .filter(c("PreviousCreateDate").isNotNull()))

@@ -22,11 +22,16 @@ c = F.col
 KEYS = TB.SNAPSHOT
 
 
+def valid_snapshot() -> F.Column:
+    """A snapshot needs a tenant and an exact stamp; NULL is neither."""
+    return c("TenantId").isNotNull() & c("CreateDate").isNotNull()
+
+
 def all_snapshots(tables: LedgerTables) -> DataFrame:
     """Every (tenant, stamp) with a balance row for one of the tenant's accounts."""
     owners = tables.accounts.select(c("Id").alias("AccountId"), "TenantId")
     return (tables.trial_balance_amounts.join(owners, on="AccountId", how="inner")
-            .select(*KEYS).distinct())
+            .select(*KEYS).filter(valid_snapshot()).distinct())
 
 
 def one_snapshot(tables: LedgerTables, tenant_id: int, create_date) -> DataFrame:
@@ -84,7 +89,9 @@ class ThinCapRun:
         if self.create_date is not None:
             amounts = amounts.filter(c("CreateDate") == self._stamp())
         rows = amounts.join(leaf, on="AccountId", how="inner")
-        return rows if self.every_snapshot else rows.join(self.snapshots, on=KEYS, how="left_semi")
+        if self.every_snapshot:
+            return rows.filter(valid_snapshot())
+        return rows.join(self.snapshots, on=KEYS, how="left_semi")
 
     @cached_property
     def versions(self) -> DataFrame:
@@ -213,6 +220,7 @@ def chart_of_accounts_rollup(tables: LedgerTables) -> DataFrame:
                    .agg(F.sum(F.coalesce(c("SaldoWn"), F.lit(0)) - F.coalesce(c("SaldoMa"), F.lit(0)))
                         .alias("_net")))
     rows = (tables.trial_balance_amounts.join(owners, on="AccountId", how="inner")
+            .filter(valid_snapshot())
             .join(per_payload, on="EnovaAmountId", how="left"))
     keyed = rows.withColumn("_path", paths.path_key(c("Node")))
     by_path = (keyed.filter(c("_path").isNotNull())
