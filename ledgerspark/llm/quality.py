@@ -119,7 +119,7 @@ def _quadrants(g: np.ndarray, h: np.ndarray) -> tuple[float, np.ndarray]:
 def fit(x: np.ndarray, y: np.ndarray) -> Model:
     """Tables of single features by cyclic boosting, then those of the best pairs."""
     share = float(y.mean()) if len(y) else 0.5
-    if not 0 < share < 1:
+    if not len(y) or not 0 < share < 1:
         return Model(base=float(np.log((share + 1e-9) / (1 - share + 1e-9))) if len(y) else 0.0)
     model = Model([np.unique(np.quantile(v, np.linspace(0, 1, BINS + 1)[1:-1])) for v in x.T], float(np.log(share / (1 - share))))
     sizes = [len(e) + 1 for e in model.edges]

@@ -155,6 +155,16 @@ def score_documents(documents: DataFrame, model: Model) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
 
 
+def keep_clean(documents: DataFrame, model: Model) -> DataFrame:
+    """The rows, with all their columns, that score below ``THRESHOLD``."""
+    def clean(batches):
+        for batch in batches:
+            for part in slices(batch, "text"):
+                yield part.filter(pa.array(model.score(part.column("text")) < THRESHOLD))
+
+    return documents.mapInArrow(clean, documents.schema)
+
+
 def learn_from_labels(documents: DataFrame, labels: DataFrame, modulus: int = 4, held_out: int = 2) -> Model:
     """A model from the rows outside the held-out fold; the prior is the share of toxic labels there."""
     known = labels.select("doc_id", "toxic").where((fold(modulus) != held_out) & F.col("toxic").isNotNull())
