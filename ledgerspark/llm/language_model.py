@@ -10,7 +10,7 @@ that judge it (Jelinek and Mercer, 1980).
 All words and pairs of all training texts are counted; the tables grow with the corpus
 and are never broadcast:
 
-1. texts are worked on in *blocks* of about 16 MB; a block sends each of its distinct
+1. texts are worked on in *blocks* of about 8 MB; a block sends each of its distinct
    words and pairs once, as packed hashes with their counts, to the bucket they hash to;
 2. buckets add up the counts and answer each block with the totals;
 3. blocks meet their answers, and every token gets its counts; this table is written to
@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from ledgerspark.llm.folds import fold
 from ledgerspark.llm.words import MULTIPLIER, SPACES, U64, mix, slices, utf8, word_hashes
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 END, START = U64(1), U64(2)
 #: Groups of contexts by the bit length of their count.
 GROUPS = 64
@@ -58,7 +58,7 @@ class Tokens:
 def tokens(texts: list[pa.Array]) -> Tokens:
     """Tokens of each text: its words, lower-cased, and one end."""
     hashes, sizes = [np.zeros(0, U64)], [np.zeros(0, np.int64)]
-    for text in texts:
+    for text in (p.column("text") for t in texts for p in slices(pa.RecordBatch.from_arrays([t], ["text"]), "text")):
         words = word_hashes(*utf8(text), SPACES)
         hashes.append(np.insert(words.hashes, words.bounds[1:], END))
         sizes.append(np.diff(words.bounds) + 1)
