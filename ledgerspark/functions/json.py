@@ -15,9 +15,17 @@ from pyspark.sql import functions as F
 MAX_JSON_TEXT = 4000
 
 
-def parse(col: Column) -> Column:
-    """VARIANT of a JSON text; NULL for NULL, empty or malformed text."""
-    return F.try_parse_json(col)
+def parse(col: Column, row_id: Column) -> Column:
+    """VARIANT of a JSON text; NULL for NULL or blank text.
+
+    A payload that can't be read (cut off, a repeated member, beyond the size of
+    a VARIANT) fails the job and names its row, as leaving it out would
+    understate every report built on it.
+    """
+    unreadable = F.raise_error(F.concat(F.lit("unreadable JSON payload in row "),
+                                        F.coalesce(row_id.cast("string"), F.lit("NULL"))))
+    return F.coalesce(F.try_parse_json(col),
+                      F.when(F.length(F.trim(col)) > 0, unreadable.cast("variant")))
 
 
 def elements(doc: Column) -> Column:
@@ -42,4 +50,6 @@ def text_member(elem: Column, name: str) -> Column:
 
 
 def typed_member(elem: Column, name: str, data_type: str) -> Column:
+    if data_type == "int":  # "5.0" is an int by value
+        return F.variant_get(elem, member_path(name), "decimal(38,6)").cast("int")
     return F.variant_get(elem, member_path(name), data_type)

@@ -108,7 +108,7 @@ def mapping_elements(map_entries: DataFrame, report_ids=THIN_CAP_REPORTS) -> Dat
     Each payload is parsed once.
     """
     e = map_entries.select(c("Id").alias("MapEntryId"),
-                           F.explode(J.elements(J.parse(c("Data")))).alias("_e"))
+                           F.explode(J.elements(J.parse(c("Data"), c("Id")))).alias("_e"))
     report = J.typed_member(c("_e"), "ReportId", "string").try_cast("decimal(38,6)")
     name = J.typed_member(c("_e"), "Name", "string")
     return (e.filter(report.isin(list(report_ids)))
@@ -124,10 +124,11 @@ def balance_objects(df: DataFrame) -> DataFrame:
     """Explodes a ``Data`` payload column into one row per balance object.
 
     A lone JSON object gives one row, an array one row per element; NULL or
-    unreadable payloads give none.  Other columns are kept.
+    blank payloads give none.  Other columns are kept; the first names the row
+    of an unreadable payload.
     """
     others = [x for x in df.columns if x != "Data"]
-    objs = df.select(*others, F.explode(J.objects(J.parse(c("Data")))).alias("_o"))
+    objs = df.select(*others, F.explode(J.objects(J.parse(c("Data"), c(others[0])))).alias("_o"))
     return objs.select(*others, *[J.typed_member(c("_o"), n, "decimal(12,2)").alias(n)
                                   for n in ("ObrotyWn", "ObrotyMa", "SaldoWn", "SaldoMa")])
 

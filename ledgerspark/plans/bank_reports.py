@@ -124,8 +124,8 @@ def approx_distinct_counterparties(statements: DataFrame, accountant: DataFrame,
                .join(statements.select(ID, "PaymentDate"), on=ID, how="inner")
                .groupBy(month)
                .agg(F.approx_count_distinct("CreditorId", rsd).alias("Vendors")))
-    return (by_month.join(vendors, on="Month", how="left")
-            .select("Month", F.coalesce(c("Vendors"), F.lit(0)).cast("bigint").alias("Vendors"),
+    return (by_month.alias("m").join(vendors.alias("v"), F.expr("m.Month <=> v.Month"), "left")
+            .select("m.Month", F.coalesce(c("Vendors"), F.lit(0)).cast("bigint").alias("Vendors"),
                     c("Employees").cast("bigint").alias("Employees"), "Statements"))
 
 
@@ -157,6 +157,7 @@ def posting_documents(postings: DataFrame) -> DataFrame:
                  F.min("DataDokumentu").alias("DataDokumentu"),
                  F.sum(signed).cast(TOTAL).alias("Net"),
                  F.sum("NagEwidencjiVATElementyVAT").cast(TOTAL).alias("VAT"),
+                 F.sum(signed + F.coalesce(c("NagEwidencjiVATElementyVAT"), F.lit(0))).cast(TOTAL).alias("Gross"),
                  F.count(F.when(c("NagEwidencjiVATElementyClass").isNotNull(), True))
                   .alias("VatRows")))
 

@@ -15,5 +15,5 @@ b AS (
 )
 SELECT coalesce(a.AccountId, b.AccountId) AS AccountId, a.Id AS IdAtS1, a.MapEntryId AS MapEntryIdAtS1,
        b.Id AS IdAtS2, b.MapEntryId AS MapEntryIdAtS2
-FROM a FULL OUTER JOIN b ON a.AccountId = b.AccountId
+FROM a FULL OUTER JOIN b ON a.AccountId IS NOT DISTINCT FROM b.AccountId
 WHERE a.Id IS DISTINCT FROM b.Id

@@ -38,8 +38,8 @@ def settlement_reports_all(report_data: DataFrame) -> DataFrame:
     """Merged report document of every stamp that has source reports."""
     stamps = S.source_reports(report_data).select("CreateDate").distinct()
     docs = S.settlement_documents(distinct_records(report_data), ["CreateDate"])
-    return (stamps.join(docs.drop("ReportId"), on="CreateDate", how="left")
-            .select("CreateDate", F.lit(S.MERGED_REPORT).alias("ReportId"), "Data"))
+    return (stamps.alias("s").join(docs.alias("d"), F.expr("s.CreateDate <=> d.CreateDate"), "left")
+            .select("s.CreateDate", F.lit(S.MERGED_REPORT).alias("ReportId"), "Data"))
 
 
 def settlement_reports_by_tenant(report_data: DataFrame) -> DataFrame:
@@ -47,8 +47,9 @@ def settlement_reports_by_tenant(report_data: DataFrame) -> DataFrame:
     keys = ["TenantId", "CreateDate"]
     pairs = S.source_reports(report_data).select(*keys).distinct()
     docs = S.settlement_documents(settlement_rows(report_data), keys)
-    return (pairs.join(docs.drop("ReportId"), on=keys, how="left")
-            .select(*keys, F.lit(S.MERGED_REPORT).alias("ReportId"), "Data"))
+    same = F.expr("p.TenantId <=> d.TenantId AND p.CreateDate <=> d.CreateDate")
+    return (pairs.alias("p").join(docs.alias("d"), same, "left")
+            .select(*[f"p.{k}" for k in keys], F.lit(S.MERGED_REPORT).alias("ReportId"), "Data"))
 
 
 def settlement_cross_report_duplicates(report_data: DataFrame) -> DataFrame:

@@ -249,6 +249,6 @@ def mapping_changes_between(versions: DataFrame, first, second) -> DataFrame:
         "AccountId", c("Id").alias("IdAtS1"), c("MapEntryId").alias("MapEntryIdAtS1"))
     b = TB.mapping_as_of(versions, second).select(
         "AccountId", c("Id").alias("IdAtS2"), c("MapEntryId").alias("MapEntryIdAtS2"))
-    return (a.join(b, on="AccountId", how="full")
+    return (a.alias("a").join(b.alias("b"), F.expr("a.AccountId <=> b.AccountId"), "full")
             .filter(~c("IdAtS1").eqNullSafe(c("IdAtS2")))
-            .select("AccountId", "IdAtS1", "MapEntryIdAtS1", "IdAtS2", "MapEntryIdAtS2"))
+            .select(F.coalesce("a.AccountId", "b.AccountId").alias("AccountId"), "IdAtS1", "MapEntryIdAtS1", "IdAtS2", "MapEntryIdAtS2"))
