@@ -27,10 +27,7 @@ GRAM = 6
 BROADCAST_WORDS = 100_000
 #: Words are runs of digits, letters and non-ASCII characters.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: More elements than an array can hold.
-ALL = 1 << 30
 KEY = ["doc_id", "text_key"]
 
 
@@ -38,64 +35,48 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, BETWEEN_WORDS), "")
 
 
-def _spanning(df: DataFrame, column: str, length: int, combine) -> DataFrame:
-    """Replaces each element by ``combine`` over the ``length`` elements from it on."""
-    if length == 1:
-        return df
-    half = (length + 1) // 2
-    df = _spanning(df, column, half, combine)
-    later = F.slice(column, length - half + 1, ALL)
-    return df.withColumn(column, F.zip_with(column, later, combine))
+def windows_of(texts: DataFrame, length: int) -> DataFrame:
+    """One row per window: the columns of ``texts`` but ``text``, ``words``, ``start`` (from 1) and ``print``.
 
+    Only words are hashed within an array; all that is done per window is plain column
+    arithmetic after the explode, which Spark compiles.  The outer form of explode keeps
+    Spark from filtering on the array's size first, which would split each text once more.
+    """
+    gram = GRAM if length == WINDOW else length
+    df = texts.withColumn("words", _words(F.col("text"))).drop("text")
+    df = df.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(F.lower(w))))
+    count = F.size("words") - (length - 1)
+    df = df.select("*", F.explode_outer(F.when(count > 0, F.sequence(F.lit(1), count))).alias("start")).where("start is not null")
+    grams = [F.xxhash64(F.slice("hashes", F.col("start") + k, F.lit(gram))) for k in range(length - gram + 1)]
+    return df.withColumn("print", F.least(*grams) if len(grams) > 1 else grams[0]).drop("hashes")
 
-def with_fingerprints(texts: DataFrame, length: int) -> DataFrame:
-    """Adds ``words`` and ``prints``: the fingerprint of the window that starts at each word."""
-    gram = min(GRAM, length) if length == WINDOW else length
-    df = texts.withColumn("words", _words(F.lower("text")))
-    df = df.withColumn("prints", F.transform("words", lambda w: F.xxhash64(w)))
-    df = _spanning(df, "prints", gram, lambda a, b: F.xxhash64(a, b))
-    df = _spanning(df, "prints", length - gram + 1, lambda a, b: F.least(a, b))
-    windows = F.greatest(F.size("words") - (length - 1), F.lit(0))
-    return df.withColumn("prints", F.slice("prints", F.lit(1), windows))
 
-
-def _once(value: Column, use) -> Column:
-    """``use(value)`` with ``value`` computed once, also where ``use`` refers to it in a lambda."""
-    return F.transform(F.array(value), use)[0]
-
-
-def _window_text(words: Column, start: Column, length: int) -> Column:
-    """The words of the window from ``start`` (0-based) on, with only A-Z lower-cased."""
-    return F.translate(F.array_join(F.slice(words, start + 1, F.lit(length)), " "), UPPER, LOWER)
+def _window_text(length: int) -> Column:
+    """The words of the window at ``start``, with only A-Z lower-cased."""
+    return F.translate(F.array_join(F.slice("words", F.col("start"), F.lit(length)), " "), UPPER, LOWER)
 
 
 def benchmark_prints(items: DataFrame, length: int) -> DataFrame:
     """One row per fingerprint with its windows: ``print``, ``known`` (window, item ids)."""
-    df = with_fingerprints(items, length).withColumn("exact", _words(F.col("text")))
-    df = df.select("item_id", "exact", F.posexplode("prints").alias("start", "print"))
-    return (df.select("item_id", "print", _window_text(F.col("exact"), F.col("start"), length).alias("window"))
+    return (windows_of(items.select("item_id", "text"), length).select("item_id", "print", _window_text(length).alias("window"))
             .groupBy("print", "window").agg(F.collect_set(F.col("item_id").cast("string")).alias("items"))
             .groupBy("print").agg(F.collect_list(F.struct("window", "items")).alias("known")))
 
 
 def _hits(docs: DataFrame, items: DataFrame, length: int, small: bool) -> DataFrame:
-    """Key of a document and ``found``: start, length and items of windows that occur in it."""
+    """Key of a document, ``start`` (from 0), ``length`` and ``items`` of each benchmark window in it."""
     known = benchmark_prints(items, length)
-    texts = with_fingerprints(docs, length)
-    kept = F.explode(F.array_distinct("prints")).alias("print")
     if small:
-        rows = texts.select(*KEY, "text", "prints", kept).join(F.broadcast(known), "print")
+        rows = windows_of(docs, length).join(F.broadcast(known), "print")
     else:
-        keys = texts.select(*KEY, kept).join(known.select("print"), "print").distinct().join(known, "print")
-        rows = texts.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "text", "prints").join(
-            keys, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_key") == F.col("text_key")))
-    at = F.filter(F.transform("prints", lambda p, i: F.when(p == F.col("print"), i)), lambda i: i.isNotNull())
-    windows = _once(_words(F.col("text")), lambda words: F.transform(
-        at, lambda i: F.struct(i.alias("start"), _window_text(words, i, length).alias("window"))))
-    found = _once(windows, lambda own: F.flatten(F.transform("known", lambda k: F.transform(
-        F.filter(own, lambda w: w["window"] == k["window"]),
-        lambda w: F.struct(w["start"].alias("start"), F.lit(length).alias("length"), k["items"].alias("items"))))))
-    return rows.select(*KEY, found.alias("found")).where(F.size("found") > 0)
+        shared = (windows_of(docs, length).select(*KEY, "print").distinct().join(known.select("print"), "print")
+                  .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(F.collect_set("print").alias("shared")))
+        met = docs.join(shared, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_key") == F.col("text_key")))
+        rows = windows_of(met.select(*KEY, "text", "shared"), length).where(F.array_contains("shared", F.col("print")))
+        rows = rows.select(*KEY, "start", "print", _window_text(length).alias("own")).join(known, "print")
+    own = _window_text(length) if small else F.col("own")
+    rows = rows.select(*KEY, "start", own.alias("own"), F.explode("known").alias("k"))
+    return rows.where("own = k.window").select(*KEY, (F.col("start") - 1).alias("start"), F.lit(length).alias("length"), "k.items")
 
 
 def _covered(spans: Column) -> Column:
@@ -115,10 +96,10 @@ def text_key() -> Column:
 def benchmark_overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, ``text_key``, ``n_words``, ``n_hit``, ``items`` (sorted ids as strings)."""
     docs = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), text_key().alias("text_key"))
-    items = benchmark.select("item_id", "text", F.regexp_count("text", F.lit(WORD)).alias("n")).where("n > 0")
+    items = benchmark.select("item_id", "text", F.size(_words(F.col("text"))).alias("n")).where("n > 0")
     lengths = items.groupBy(F.least("n", F.lit(WINDOW)).alias("length")).agg(F.sum("n").alias("n")).collect()
     small = sum(r["n"] for r in lengths) <= BROADCAST_WORDS
-    counts = docs.select(*KEY, F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"))
+    counts = docs.select(*KEY, F.size(_words(F.col("text"))).cast("long").alias("n_words"))
     found = None
     for length in sorted(r["length"] for r in lengths):
         own = items.where(F.col("n") >= WINDOW if length == WINDOW else F.col("n") == length)
@@ -126,7 +107,7 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         found = hits if found is None else found.unionByName(hits)
     if found is None:
         return counts.select("*", F.lit(0).cast("long").alias("n_hit"), F.array().cast("array<string>").alias("items"))
-    found = found.groupBy(*KEY).agg(F.flatten(F.collect_set("found")).alias("found"))
+    found = found.groupBy(*KEY).agg(F.collect_set(F.struct("start", "length", "items")).alias("found"))
     spans = F.array_sort(F.array_distinct(F.transform("found", lambda f: F.struct(f["start"], f["length"]))))
     found = found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"),
                          _covered(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["length"].alias("length")))).cast("long").alias("n_hit"),
