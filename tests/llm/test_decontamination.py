@@ -9,15 +9,17 @@ from ledgerspark.llm.decontamination import benchmark_overlap
 from tests.llm.reference import overlap
 
 ITEM = "the quick brown fox jumps over the lazy dog and then sleeps all day in the warm sun"
+#: A sigma is lower-cased by what follows it, which must not depend on the punctuation.
+GREEK = "ΟΔΟΣ a ΟΔΟΣ b ΟΔΟΣ c ΟΔΟΣ d ΟΔΟΣ e ΟΔΟΣ f ΟΔΟΣ"
 
 
 def cases():
     rng = random.Random(4)
     vocabulary = ["a", "b", "Éa", "éa", "K", "x1", "the"]
     made = lambda n: " ".join(rng.choice(vocabulary) for _ in range(n))
-    items = [(1, ITEM), (2, ITEM.upper()), (3, "tiny Item here"), (4, None), (5, "..."), (None, made(20)), (7, made(14)), (7, made(14)), (8, "a a a a a a a a a a a a a a a")]
+    items = [(1, ITEM), (2, ITEM.upper()), (3, "tiny Item here"), (4, None), (5, "..."), (None, made(20)), (7, made(14)), (7, made(14)), (8, "a a a a a a a a a a a a a a a"), (9, GREEK)]
     texts = [None, "", "  ", ITEM, f"x, {ITEM}! {ITEM} y", " ".join(ITEM.split()[:12]), " ".join(ITEM.split()[2:15]),
-             "TINY item; here tiny item", "a " * 3000, items[5][1] + " " + made(300), made(500) + " " + items[6][1] + " " + made(40), "İ K " + ITEM]
+             "TINY item; here tiny item", "a " * 3000, items[5][1] + " " + made(300), made(500) + " " + items[6][1] + " " + made(40), "İ K " + ITEM, GREEK.replace(" ", ".")]
     return items, texts + [made(rng.randrange(60)) for _ in range(20)]
 
 
