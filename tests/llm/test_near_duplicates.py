@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from ledgerspark.llm.near_duplicates import connected, dart_signatures, duplicate_groups
+from ledgerspark.llm.near_duplicates import connected, dart_signatures, duplicate_groups, perhaps_among
 from ledgerspark.llm.words import Words, mix
 from tests.llm.reference import shingles
 
@@ -52,3 +52,11 @@ def test_connected_follows_chains(spark):
     pairs = [(i, i + 1) for i in range(30)] + [(50, 60), (55, 60), (60, 70)]
     got = {r.node: r.root for r in connected(spark.createDataFrame(pairs, "a long, b long")).collect()}
     assert got == {**{i: 0 for i in range(31)}, **{i: 50 for i in (50, 55, 60, 70)}}
+
+
+def test_wanted_rows_are_found_by_bit_map(spark):
+    rows, wanted = spark.range(20_000).selectExpr("id as k", "id * 2 as v"), spark.range(0, 20_000, 7).selectExpr("id as k")
+    got = {r.k for r in perhaps_among(rows, "k", wanted).collect()}
+    assert set(range(0, 20_000, 7)) <= got
+    assert len(got) < 2_858 + 20
+    assert perhaps_among(rows, "k", wanted.limit(0)).count() == 0
