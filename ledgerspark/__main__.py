@@ -3,7 +3,7 @@
     python -m ledgerspark list
     python -m ledgerspark run JOB --tables DIR [--out DIR] [--show N]
                              [--tenant T] [--stamp 'YYYY-MM-DD HH:MM:SS[.ffffff]']
-                             [--master local[*]]
+                             [--master URL]
 
 With ``--out`` the result is written as the next committed version of the
 Parquet table at that folder (see ``ledgerspark.sources.versioned``): readers
@@ -49,7 +49,7 @@ def main(argv=None) -> None:
     run.add_argument("--show", type=int, default=20)
     run.add_argument("--tenant", type=int)
     run.add_argument("--stamp")
-    run.add_argument("--master", default="local[*]")
+    run.add_argument("--master", help="by default the one given to spark-submit, else local[*]")
     args = parser.parse_args(argv)
 
     catalogue = jobs()

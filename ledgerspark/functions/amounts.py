@@ -36,12 +36,15 @@ def vat_from_gross(gross: Column, rate: Decimal) -> Column:
     return F.round(gross.cast(MONEY) * r / one_plus, 2).cast(MONEY)
 
 
-def implied_rate(book: Column, amount: Column) -> Column:
+def implied_rate(book: Column, amount: Column, null_on_zero: bool = False) -> Column:
     """``|book / amount|`` rounded half away from zero to four places.
 
-    Dividing by a zero amount raises (ANSI), as the source system does.
+    Dividing by a zero amount raises (ANSI), as the source system does;
+    ``null_on_zero=True`` gives no rate instead.
     """
-    return F.abs(F.round(book.cast(MONEY) / amount.cast(MONEY), 4)).cast(FX_RATE)
+    book, amount = book.cast(MONEY), amount.cast(MONEY)
+    rate = F.try_divide(book, amount) if null_on_zero else book / amount
+    return F.abs(F.round(rate, 4)).cast(FX_RATE)
 
 
 def money_text(amount: Column) -> Column:

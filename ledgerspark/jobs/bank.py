@@ -20,9 +20,11 @@ def _tables(spark: SparkSession, folder: str) -> LedgerTables:
     return LedgerTables.from_path(spark, folder)
 
 
-def bank_postings(spark: SparkSession, folder: str) -> DataFrame:
+def bank_postings(spark: SparkSession, folder: str, private_vat: str = P.PRIVATE_VAT,
+                  private_route: str = P.PRIVATE_ROUTE, null_on_zero: bool = False) -> DataFrame:
     """Purchase-register import rows of every statement, in import order."""
-    return _bank_postings(_tables(spark, folder))
+    return _bank_postings(_tables(spark, folder), private_vat=private_vat,
+                          private_route=private_route, null_on_zero=null_on_zero)
 
 
 def attach_dimensions(spark: SparkSession, folder: str) -> DataFrame:

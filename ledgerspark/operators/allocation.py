@@ -12,19 +12,15 @@ or left join with the skewed side streamed, which adaptive execution can split.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.operators.joins import broadcast_if_small
-
 ID = "BankStatementDetailId"
 
-#: A statement with more positions than this is "hot": its positions are
-#: spread over ``SALT_BUCKETS`` join partitions instead of one.
+#: Positions of one statement that a join task should get at most, roughly.
 HOT_POSITIONS = 50_000
-#: Number of buckets a hot statement's positions are spread over.
-SALT_BUCKETS = 32
-SALT_SEED = 17
+#: Only statements with more than one in so many of all positions are spread.
+HOT_SHARE = 10_000
 
 
 def document_totals(controlling: DataFrame) -> DataFrame:
@@ -65,35 +61,44 @@ def allocation_shares(controlling: DataFrame, totals: DataFrame | None = None) -
         ID, "PositionAmount", "DocumentAmount", "Percentage")
 
 
-def hot_statements(totals: DataFrame, threshold: int = HOT_POSITIONS) -> DataFrame:
-    """Ids of statements with more than ``threshold`` positions (at most rows / threshold ids)."""
-    return totals.filter(F.col("Positions") > threshold).select(ID, F.lit(True).alias("_hot"))
+def hot_statements(totals: DataFrame, bucket_rows: int = HOT_POSITIONS) -> DataFrame:
+    """Statements to spread over several buckets, with their number of buckets.
+
+    Each holds more than ``bucket_rows`` positions and more than one in
+    ``HOT_SHARE`` of all positions, so there are fewer than ``HOT_SHARE``.
+    """
+    everything = totals.agg(F.sum("Positions")).scalar()
+    return (totals.filter((F.col("Positions") > bucket_rows)
+                          & (F.col("Positions") * HOT_SHARE > everything))
+            .select(ID, F.ceil(F.col("Positions") / bucket_rows).cast("bigint").alias("_buckets")))
+
+
+def position_salt(columns: list[str], buckets: Column) -> Column:
+    """Bucket of a position, from its own values: a recomputed row gets the same one."""
+    return F.pmod(F.xxhash64(*columns), buckets)
 
 
 def salted_position_join(statement_side: DataFrame, positions: DataFrame, totals: DataFrame,
-                         how: str = "inner", threshold: int = HOT_POSITIONS,
-                         buckets: int = SALT_BUCKETS) -> DataFrame:
+                         how: str = "inner", bucket_rows: int = HOT_POSITIONS) -> DataFrame:
     """Joins statement-level rows with position rows on the statement id.
 
-    Positions of a hot statement get a random salt in ``[0, buckets)`` (so
-    even identical copies spread; Spark recomputes such a stage as a whole if
-    it has to retry it, so the salts stay consistent), and that
-    statement's rows on the other side are replicated once per salt; all other
-    statements keep salt 0.  The join on (id, salt) therefore splits a
-    statement holding a large share of all positions over ``buckets`` tasks
-    while leaving the rest hash-partitioned by id as before.  The hot list is
-    small by construction and broadcast after a bounded size check.
+    Positions of a hot statement are dealt over buckets of about
+    ``bucket_rows`` by a hash of their values, and that statement's rows on
+    the other side are replicated once per bucket; all other statements keep
+    bucket 0.  The join on (id, bucket) therefore splits a statement holding a
+    large share of all positions over many tasks while leaving the rest
+    hash-partitioned by id as before.  The hash does not depend on row order,
+    so a retried task deals its rows as the first attempt did.
 
     ``how`` is ``inner`` or ``left`` with the positions on the left (every
-    position finds its salt among the replicated statement rows).
+    position finds its bucket among the replicated statement rows).
     """
-    hot = broadcast_if_small(hot_statements(totals, threshold))
-    salt = F.when(F.col("_hot"), F.floor(F.rand(SALT_SEED) * buckets)).otherwise(F.lit(0)).cast("int")
-    replicas = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))) \
-                .otherwise(F.array(F.lit(0)))
-    pos = positions.join(hot, on=ID, how="left").withColumn("_salt", salt).drop("_hot")
+    hot = F.broadcast(hot_statements(totals, bucket_rows))
+    salt = F.coalesce(position_salt(positions.columns, F.col("_buckets")), F.lit(0).cast("bigint"))
+    replicas = F.sequence(F.lit(0).cast("bigint"), F.coalesce(F.col("_buckets"), F.lit(1)) - 1)
+    pos = positions.join(hot, on=ID, how="left").withColumn("_salt", salt).drop("_buckets")
     side = (statement_side.join(hot, on=ID, how="left")
-            .withColumn("_salt", F.explode(replicas)).drop("_hot"))
+            .withColumn("_salt", F.explode(replicas)).drop("_buckets"))
     if how == "left":
         return pos.join(side, on=[ID, "_salt"], how="left").drop("_salt")
     return side.join(pos, on=[ID, "_salt"], how="inner").drop("_salt")

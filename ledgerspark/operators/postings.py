@@ -85,14 +85,16 @@ def statement_records(statements: DataFrame, accountant: DataFrame,
 
 
 def attach_dimensions(statements: DataFrame, controlling: DataFrame, accountant: DataFrame,
-                      key_account: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+                      key_account: DataFrame, totals: DataFrame | None = None,
+                      null_on_zero: bool = False) -> DataFrame:
     """All statement pairs with their position share (``Percentage``).
 
     Positions of unknown or NULL statement ids appear nowhere.  Statement
     records are joined with their totals first (one row each); those with
     positions meet them through a salted join that spreads a statement with
     very many positions over many tasks, and those without are kept with
-    NULL position columns.
+    NULL position columns.  ``null_on_zero`` gives the positions of a zero
+    total no share (the whole amount) instead of failing.
     """
     if totals is None:
         totals = document_totals(controlling)
@@ -101,7 +103,7 @@ def attach_dimensions(statements: DataFrame, controlling: DataFrame, accountant:
                            on=ID, how="left")
     allocated = flagged.filter(c("_allocated").isNotNull()).drop("_allocated")
     positions = controlling.filter(c(ID).isNotNull()).drop("DocumentAmount")
-    matched = with_share(salted_position_join(allocated, positions, totals, how="inner"))
+    matched = with_share(salted_position_join(allocated, positions, totals, how="inner"), null_on_zero)
     unmatched = flagged.filter(c("_allocated").isNull()).drop("_allocated", "DocumentAmount")
     for name, dtype in [("CostAccountId", T.LongType()), ("DeferredAccountId", T.LongType()),
                         ("ExpenseDate", T.TimestampNTZType()), ("PositionAmount", MONEY),
@@ -179,10 +181,11 @@ def with_amounts(df: DataFrame) -> DataFrame:
         book.alias("PlatnosciKwotaKsiegi"))
 
 
-def with_fx_rate(df: DataFrame) -> DataFrame:
+def with_fx_rate(df: DataFrame, null_on_zero: bool = False) -> DataFrame:
     """Stated exchange rate, else ``|book / payment amount|`` to four places."""
     return df.withColumn("PlatnosciKurs", F.coalesce(
-        c("ExchangeRate"), implied_rate(c("PlatnosciKwotaKsiegi"), c("PlatnosciKwotaAmount"))))
+        c("ExchangeRate"),
+        implied_rate(c("PlatnosciKwotaKsiegi"), c("PlatnosciKwotaAmount"), null_on_zero)))
 
 
 def with_vat(df: DataFrame, rates: dict[str, Decimal] = VAT_RATES) -> DataFrame:
@@ -285,9 +288,9 @@ def with_amount_texts(df: DataFrame) -> DataFrame:
          .alias("PlatnosciKwotaKsiegiText"))
 
 
-def with_vat_register(df: DataFrame) -> DataFrame:
-    """VAT-register block, blanked for private expenses and for a missing rate."""
-    masked = text_is(c("ExpenditureType"), PRIVATE_VAT) | c("Rate").isNull()
+def with_vat_register(df: DataFrame, private: str = PRIVATE_VAT) -> DataFrame:
+    """VAT-register block, blanked for expenses of type ``private`` and for a missing rate."""
+    masked = text_is(c("ExpenditureType"), private) | c("Rate").isNull()
     has_net = c("Net").isNotNull()
 
     def keep(col: Column) -> Column:
@@ -306,16 +309,16 @@ def with_vat_register(df: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- routing
 
-def route_postings(df: DataFrame) -> DataFrame:
+def route_postings(df: DataFrame, private: str = PRIVATE_ROUTE) -> DataFrame:
     """One row per ledger account a pair posts to.
 
     ``deferred`` to its deferred-cost account when it has one; ``cost`` to its
-    cost account when it has none, or when the expense type is the private
-    label (so a deferred private pair posts twice).  One generator pass, no
+    cost account when it has none, or when the expense type is
+    ``private`` (so a deferred private pair posts twice).  One generator pass, no
     union of two scans.
     """
     deferred = c("DeferredAccount").isNotNull()
-    cost = (~deferred) | text_is(c("ExpenditureType"), PRIVATE_ROUTE)
+    cost = (~deferred) | text_is(c("ExpenditureType"), private)
     routes = F.array(
         F.struct(F.lit("deferred").alias("Route"), c("DeferredAccount").alias("RoutedAccount"),
                  deferred.alias("keep")),

@@ -80,7 +80,7 @@ def fx_exposure_by_currency(pairs: DataFrame) -> DataFrame:
 def unallocated_statements(statements: DataFrame, controlling: DataFrame,
                            accountant: DataFrame, key_account: DataFrame) -> DataFrame:
     """Statements without any cost position, with flags for their other records."""
-    allocated = controlling.select(ID).filter(c(ID).isNotNull())
+    allocated = controlling.select(ID).filter(c(ID).isNotNull()).distinct()
     with_da = accountant.select(ID).filter(c(ID).isNotNull()).distinct() \
                         .withColumn("HasAccountant", F.lit(True))
     with_dka = key_account.select("EnovaId").filter(c("EnovaId").isNotNull()).distinct() \

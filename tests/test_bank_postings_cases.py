@@ -189,3 +189,24 @@ def test_zero_position_total_gives_whole_amount_on_request(spark):
     df = spark.createDataFrame([(D("10.00"), D("0.00"))],
                                "PositionAmount decimal(18,2), DocumentAmount decimal(28,2)")
     assert with_share(df, null_on_zero_total=True).first()["Percentage"] is None
+
+
+def test_zero_divisors_and_private_labels_can_be_chosen(spark):
+    tables = ledger(
+        spark,
+        bank_statement_details=[statement(7, D("10.00")), statement(9, D("123.00"), enova=1),
+                                statement(11, D("5.00"), cur="EUR", orig=D("0.00"))],
+        dimensions_key_account=[{"EnovaId": 1, "ExpenditureTypeId": 1}],
+        dimensions_accountant=[{"DimensionAccountantId": 1, "BankStatementDetailId": 9, "VatRateId": 31}],
+        dimensions_controlling=[
+            {"BankStatementDetailId": 7, "CostAccountId": 10, "PositionAmount": D("10.00")},
+            {"BankStatementDetailId": 7, "CostAccountId": 10, "PositionAmount": D("-10.00")},
+            {"BankStatementDetailId": 9, "DeferredAccountId": 20, "PositionAmount": D("123.00")},
+        ],
+        ledger_codes=CODES,
+    )
+    rows = posting_rows(tables, private_vat="sluzbowy", private_route="sluzbowy", null_on_zero=True).collect()
+    of = lambda sid: [r for r in rows if r["BankStatementDetailId"] == sid]
+    assert [r["PlatnosciKwota"] for r in of(7)] == ["10.00", "10.00"]
+    assert [r["PlatnosciKurs"] for r in of(11)] == [None]
+    assert len(of(9)) == 2 and all(r["NagEwidencjiVATElementyVAT"] is None for r in of(9))

@@ -72,15 +72,34 @@ def test_salted_join_spreads_hot_statements_without_changing_rows(spark, sf001):
     totals = document_totals(dc)
     side = t.bank_statement_details.select("BankStatementDetailId", "OriginalCurrencyAmount")
     plain = side.join(dc, "BankStatementDetailId", "inner")
-    salted = salted_position_join(side, dc, totals, threshold=100, buckets=7)
+    salted = salted_position_join(side, dc, totals, bucket_rows=100)
     cols = plain.columns
     assert totals.filter("Positions > 100").count() >= 1
     assert bag(salted.select(*cols).collect()) == bag(plain.collect())
     left = salted_position_join(totals.select("BankStatementDetailId", "DocumentAmount"), dc, totals,
-                                how="left", threshold=100, buckets=7)
+                                how="left", bucket_rows=100)
     assert left.count() == dc.count()
     # the hot statement's rows are spread over several partitions of the join
     hot_id = totals.orderBy(F.desc("Positions")).first()["BankStatementDetailId"]
     parts = (salted.filter(F.col("BankStatementDetailId") == hot_id)
              .select(F.spark_partition_id().alias("p")).distinct().count())
     assert parts > 1
+
+
+def test_positions_keep_their_bucket_in_any_row_order(spark, sf001):
+    from tests.compare import bag
+    from ledgerspark.operators.allocation import position_salt
+    dc = LedgerTables.from_path(spark, sf001).dimensions_controlling
+
+    def buckets(rows):
+        return bag(rows.withColumn("b", position_salt(dc.columns, F.lit(7))).collect())
+    assert buckets(dc.repartition(3)) == buckets(dc.repartition(5, "CostAccountId").sortWithinPartitions("ExpenseDate"))
+
+
+def test_salted_join_is_planned_without_running_a_job(spark, sf001):
+    from ledgerspark.operators.allocation import document_totals, salted_position_join
+    t = LedgerTables.from_path(spark, sf001)
+    statements, dc = t.bank_statement_details, t.dimensions_controlling
+    spark.sparkContext.setJobGroup("planning", "planning")
+    salted_position_join(statements, dc, document_totals(dc))
+    assert list(spark.sparkContext.statusTracker().getJobIdsForGroup("planning")) == []
