@@ -1,8 +1,8 @@
 """Posting rows produced continuously as bank-statement lines arrive.
 
 Statements are read as a stream; positions, accountant and key-account
-records and code lists are read whole at each micro-batch (stream-static
-joins).  Each statement's rows are appended once, in the micro-batch in which
+records and code lists are the files present when the stream starts
+(stream-static joins); start it again to pick up later ones.  Each statement's rows are appended once, in the micro-batch in which
 the statement arrives, to a Parquet sink.  The file sink and the checkpoint
 together make the output exactly-once: after a restart the query resumes from
 the last committed batch, so no statement is lost or repeated.
