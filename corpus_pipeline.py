@@ -29,8 +29,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near-duplicates."""
-    groups = near_duplicates.duplicate_groups(docs)
-    return without(docs, groups.where(~F.col("doc_id").eqNullSafe(F.col("group_id"))))
+    texts = near_duplicates.duplicate_groups(docs).groupBy("doc_id", "text_key").agg(F.max("kept").alias("kept"))
+    return without(docs, texts.where("not kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -48,6 +48,13 @@ def test_groups_equal_all_pairs(spark):
     assert duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_missing_ids_do_not_split_a_group(spark):
+    rows = [(i, "one text in several copies") for i in (None, 9, 5)] + [(None, "no copy of this has an id")] * 3
+    got = duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.group_id or 0, r.doc_id or 0, r.kept) for r in got) == [
+        (0, 0, False), (0, 0, False), (0, 0, True), (5, 0, False), (5, 5, True), (5, 9, False)]
+
+
 def test_connected_follows_chains(spark):
     pairs = [(i, i + 1) for i in range(30)] + [(50, 60), (55, 60), (60, 70)]
     got = {r.node: r.root for r in connected(spark.createDataFrame(pairs, "a long, b long")).collect()}
