@@ -28,9 +28,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates."""
-    texts = near_duplicates.duplicate_groups(docs).groupBy("doc_id", "text_key").agg(F.max("kept").alias("kept"))
-    return without(docs, texts.where("not kept"))
+    """Keeps one document of each group of near-duplicates, that with the smallest id, and one of repeated rows."""
+    texts = (near_duplicates.duplicate_groups(docs).groupBy("doc_id", "text_key")
+             .agg(F.max("kept").alias("kept"), F.count("*").alias("n")).checkpoint())
+    repeated = texts.where("kept and n > 1").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+    # repetitions are reduced before the join, so that a row repeated very often is no burden to it
+    again = (near_duplicates.perhaps_among(docs.withColumn("text_key", decontamination.text_key()), "text_key", repeated.select(F.col("_key").alias("text_key")))
+             .dropDuplicates(["doc_id", "text_key"])
+             .join(repeated, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_key") == F.col("text_key")), "left_semi"))
+    return without(docs, texts.where("not kept or n > 1")).unionByName(again.select(*docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

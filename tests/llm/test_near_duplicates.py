@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from corpus_pipeline import keep_one_of_each
 from ledgerspark.llm.near_duplicates import connected, dart_signatures, duplicate_groups, perhaps_among
 from ledgerspark.llm.words import Words, mix
 from tests.llm.reference import shingles
@@ -55,6 +56,16 @@ def test_missing_ids_do_not_split_a_group(spark):
         (0, 0, False), (0, 0, False), (0, 0, True), (5, 0, False), (5, 5, True), (5, 9, False)]
 
 
+def test_one_document_of_each_group_stays(spark):
+    base = [f"w{i}" for i in range(60)]
+    rows = [(5, " ".join(base), "a"), (5, " ".join([*base, "more"]), "a"), (8, " ".join(base), "a"), (None, " ".join(base), "a"),
+            (6, "a text of its own", "b"), (None, "nobody gave this an id", "b"), (7, "!!", "c"), (9, "!!", "c"), (7, None, "c")]
+    docs = spark.createDataFrame(rows * 3, "doc_id long, text string, lang string")
+    left = keep_one_of_each(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.lang) for r in left) == [(0, "b"), (5, "a"), (6, "b"), (7, "c"), (7, "c"), (9, "c")]
+    assert sum(r.kept for r in duplicate_groups(docs).collect()) == 6
+
+
 def test_connected_follows_chains(spark):
     pairs = [(i, i + 1) for i in range(30)] + [(50, 60), (55, 60), (60, 70)]
     got = {r.node: r.root for r in connected(spark.createDataFrame(pairs, "a long, b long")).collect()}
