@@ -33,19 +33,24 @@ LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LOCAL = frozenset(LETTERS + DIGITS + "._%+-")
 LABEL = frozenset(LETTERS + DIGITS + "-")
 PHONE = frozenset(DIGITS + " ().-")
-#: Words that announce an account secret, and prefixes that are part of one.
+#: Words that announce an account secret, in any case, and prefixes that are part of one, as written.
 CUES = ["password", "passwd", "token", "secret", "api_key", "apikey"]
 PREFIXES = ["AKIA", "ASIA", "ghp_"]
 _VALUE = re.compile(r"""[ ]?[=:][ ]?["']?([A-Za-z0-9_+/.-]{8,})""")
 _KEY = re.compile(r"[A-Za-z0-9_]{16,}")
 
 
+def _lower(text: str) -> str:
+    """The text with A-Z lower-cased, as bytes are, so that every position stays."""
+    return text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
+
+
 @lru_cache(maxsize=1)
 def automaton() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for kind, anchors in (("@", "@"), ("+", "+"), ("0", DIGITS), ("/", ["://"]), ("=", CUES), ("K", PREFIXES)):
         for anchor in anchors:
-            found.add_word(anchor, (kind, len(anchor)))
+            found.add_word(_lower(anchor), (kind, len(anchor)))
     found.make_automaton()
     return found
 
@@ -115,7 +120,7 @@ def _phone(text: str, at: int) -> tuple[bool, int]:
 def spans(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of all personal data in a text, by start, then as ``KINDS`` are listed."""
     found, free = [], dict.fromkeys(KINDS, 0)
-    for last, (anchor, size) in automaton().iter(text):
+    for last, (anchor, size) in automaton().iter(_lower(text)):
         at = last - size + 1
         if anchor == "0":
             if at >= free["ip"]:
@@ -143,7 +148,7 @@ def spans(text: str) -> list[tuple[int, int, str]]:
             if start < at and end > last + 1 and "@" in text[last + 1:end].split("/")[0]:  # a link with credentials
                 free["link"] = end
                 found.append((start, end, "link"))
-        elif at >= free["account"]:
+        elif at >= free["account"] and (anchor == "=" or text[at:last + 1] in PREFIXES):
             if match := _VALUE.match(text, last + 1) if anchor == "=" else _KEY.match(text, at):
                 free["account"] = match.end()
                 found.append((match.start(anchor == "="), match.end(), "account"))
