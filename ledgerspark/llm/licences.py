@@ -11,6 +11,8 @@ Odd input: null and empty texts match nothing; repeated rows each get their resu
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +26,63 @@ The above copyright notice and this permission notice shall be included in all c
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
 THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
-#: Licence identifiers with whole licence texts and the notices that name them.
-KNOWN = [
-    ("MIT", MIT), ("MIT", "MIT License\n" + MIT), ("ISC", ISC), ("ISC", "ISC License\n" + ISC),
-    ("MIT", "Released under the MIT License."), ("MIT", "Licensed under the MIT License."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."), ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-]
+#: Lines that may stand above a licence whose own text has no title.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)", "The ISC License (ISC)"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", "The 2-Clause BSD License", "Simplified BSD License", "BSD License",
+                     'BSD 2-Clause "Simplified" License'],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", "The 3-Clause BSD License", "New BSD License", "BSD License",
+                     'BSD 3-Clause "New" or "Revised" License'],
+}
+#: Names by which notices call a licence.
+NAMES = {
+    "MIT": ["MIT License"], "ISC": ["ISC License"], "BSD-2-Clause": ["BSD 2-Clause License"], "BSD-3-Clause": ["BSD 3-Clause License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
+    "GPL-2.0": ["GNU General Public License, version 2", "GNU General Public License v2.0", "GPLv2"],
+    "GPL-3.0": ["GNU General Public License, version 3", "GNU General Public License v3.0", "GPLv3"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "GNU Lesser General Public License v2.1", "LGPLv2.1"],
+    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "GNU Lesser General Public License v3.0", "LGPLv3"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL 2.0"],
+    "CC0-1.0": ["CC0 1.0"], "CC-BY-4.0": ["CC BY 4.0"], "CC-BY-SA-4.0": ["CC BY-SA 4.0"], "CC-BY-NC-4.0": ["CC BY-NC 4.0"],
+}
+PHRASES = [f"{subject}{verb} under {the}" for subject in ("", "This work is ", "This project is ", "This software is ")
+           for verb in ("licensed", "released", "distributed") for the in ("", "the ", "the terms of the ")]
+#: Where the Free Software Foundation was or is to be found; its licences name one of these.
+ADDRESSES = ["51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+             "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "59 Temple Place - Suite 330, Boston, MA 02111-1307, USA",
+             "675 Mass Ave, Cambridge, MA 02139, USA", "<https://fsf.org/>"]
+_ADDRESS = re.compile(r"\s+".join(map(re.escape, ADDRESSES[0].split())))
+_END = "END OF TERMS AND CONDITIONS"
+
+
+def whole_texts() -> Iterator[tuple[str, str]]:
+    """Licence identifiers and whole texts in the forms in which they are in use, without added titles."""
+    yield from [("MIT", MIT), ("MIT", MIT.replace("permission notice shall", "permission notice (including the next paragraph) shall"))]
+    yield from [("ISC", ISC), ("ISC", ISC.replace("and/or", "and"))]
+    for file in sorted(files(__package__).joinpath("licence_texts").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        if name.startswith("BSD"):
+            for by, to in (("REGENTS", "REGENTS"), ("COPYRIGHT HOLDERS", "COPYRIGHT HOLDER"), ("COPYRIGHT HOLDERS", "COPYRIGHT OWNER"), ("AUTHOR", "AUTHOR")):
+                form = text.replace("REGENTS AND", f"{by} AND").replace("REGENTS OR", f"{to} OR")
+                for owner in ("the University", "the copyright holder", "the copyright holders", "the author") if "the University" in text else ("",):
+                    named = form.replace("the University", owner)
+                    yield from [(name, named), (name, re.sub(r"(?m)^\d\. ", "", named))]
+            continue
+        for address in ADDRESSES if _ADDRESS.search(text) else ADDRESSES[:1]:
+            form = _ADDRESS.sub(address, text)
+            yield name, form
+            if _END in form:  # what follows tells how to apply the licence, and is often left out
+                yield from [(name, form.split(_END)[0]), (name, form.split(_END)[0] + _END)]
+
+
+def known() -> list[tuple[str, str]]:
+    """Licence identifiers with whole licence texts and the notices that name them."""
+    texts = list(whole_texts())
+    return [*texts, *((name, f"{title}\n{text}") for name, text in texts for title in TITLES.get(name, [])),
+            *((licence, phrase + name) for licence, names in NAMES.items() for name in names for phrase in PHRASES)]
+
+
 #: Spellings that count as the word before them.
 SPELLINGS = {"license": ["licence"], "licensed": ["licenced"], "sublicense": ["sublicence"], "noninfringement": ["non-infringement"],
              "merchantability": ["merchantibility"], "authorization": ["authorisation"], "organization": ["organisation"]}
@@ -80,29 +130,30 @@ def canonical_digests(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return _digests(kept, whole), text, _digests(kept, bounds)
 
 
-def known_digests(spark) -> DataFrame:
-    digests = canonical_digests(pa.array([t for _, t in KNOWN]))[0]
-    return spark.createDataFrame([(int(d), name) for d, name in zip(digests, (n for n, _ in KNOWN))], "digest long, licence string").distinct()
+def known_digests() -> dict[int, str]:
+    """Licence identifiers by the digests of their texts and notices."""
+    names, texts = zip(*known())
+    return dict(zip(canonical_digests(pa.array(texts))[0].tolist(), names))
 
 
 def find_licences(documents: DataFrame) -> DataFrame:
     """Per row: ``doc_id``, ``text_digest``, ``text_licence`` (the whole text is that licence, or null), ``notices``."""
+    names = known_digests()
+    digests = np.array(sorted(names))
+
     def run(batches):
         for batch in batches:
             for part in slices(batch, "text"):
                 whole, text, line = canonical_digests(part.column("text"))
-                bounds = np.searchsorted(text, np.arange(part.num_rows + 1))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(whole), pa.ListArray.from_arrays(
-                    pa.array(bounds, pa.int32()), pa.array(line))], ["doc_id", "text_digest", "lines"])
-
-    rows = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, text_digest long, lines array<bigint>")
-    known = known_digests(documents.sparkSession)
-    names = known.agg(F.map_from_entries(F.collect_list(F.struct("digest", "licence"))).alias("names")).first()["names"]
-    lookup = F.create_map(*(F.lit(x) for pair in names.items() for x in pair))
-    notices = F.array_sort(F.array_distinct(F.transform(F.filter("lines", lambda d: d.isin(*names)), lambda d: lookup[d])))
-    return (rows.select("doc_id", "text_digest", notices.alias("notices"))
-            .join(F.broadcast(known.select(F.col("digest").alias("text_digest"), F.col("licence").alias("text_licence"))), "text_digest", "left")
-            .select("doc_id", "text_digest", "text_licence", "notices"))
+                notices = [set() for _ in range(part.num_rows)]
+                for i in np.flatnonzero(digests[np.minimum(np.searchsorted(digests, line), len(digests) - 1)] == line):
+                    notices[text[i]].add(names[int(line[i])])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(whole), pa.array(map(sorted, notices), pa.list_(pa.string()))],
+                                                 ["doc_id", "text_digest", "notices"])
+
+    rows = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, text_digest long, notices array<string>")
+    table = documents.sparkSession.createDataFrame(list(names.items()), "text_digest long, text_licence string")
+    return rows.join(F.broadcast(table), "text_digest", "left").select("doc_id", "text_digest", "text_licence", "notices")
 
 
 def licence_scan(spark, folder: str) -> DataFrame:

@@ -1,3 +1,5 @@
+from importlib.resources import files
+
 from ledgerspark.llm.licences import ISC, MIT, find_licences
 
 
@@ -9,3 +11,12 @@ def test_spellings_of_one_licence(spark):
     assert [r.text_licence for r in rows] == ["MIT"] * 4 + ["ISC"] + [None] * 6
     assert [r.notices for r in rows[6:]] == [[], [], [], ["CC-BY-NC-4.0", "MIT"], []]
     assert find_licences(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_whole_texts_of_common_licences(spark):
+    texts = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in files("ledgerspark.llm").joinpath("licence_texts").iterdir()}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause"} <= set(texts)
+    rows = [*texts.items(), ("MIT", "The MIT License (MIT)\n\nCopyright (c) 2020 Somebody\n\n" + MIT),
+            ("Apache-2.0", texts["Apache-2.0"].split("END OF TERMS")[0]), ("GPL-2.0", texts["GPL-2.0"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "<https://fsf.org/>"))]
+    got = find_licences(spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text_licence for r in got] == [name for name, _ in rows]
