@@ -1,7 +1,8 @@
 """Recognises licence texts and notices by a digest of their canonical words.
 
-Texts that differ in case, punctuation, line breaks, copyright lines or spelling
-(``licence`` and ``license``, ``(c)`` and ``copyright``) have one canonical digest.  The
+Texts that differ in case, punctuation, line breaks, copyright statements or spelling
+(``licence`` and ``license``) have one canonical digest.  A copyright statement is its mark,
+years and holder; the holder ends with the sentence or line, or where licence words begin.  The
 whole text of each document, and each of its lines, is reduced to a digest and joined to
 the digests of known licences; the list of those is fixed and small, so it is broadcast.
 
@@ -65,9 +66,7 @@ def whole_texts() -> Iterator[tuple[str, str]]:
         if name.startswith("BSD"):
             for by, to in (("REGENTS", "REGENTS"), ("COPYRIGHT HOLDERS", "COPYRIGHT HOLDER"), ("COPYRIGHT HOLDERS", "COPYRIGHT OWNER"), ("AUTHOR", "AUTHOR")):
                 form = text.replace("REGENTS AND", f"{by} AND").replace("REGENTS OR", f"{to} OR")
-                for owner in ("the University", "the copyright holder", "the copyright holders", "the author") if "the University" in text else ("",):
-                    named = form.replace("the University", owner)
-                    yield from [(name, named), (name, re.sub(r"(?m)^\d\. ", "", named))]
+                yield from [(name, form), (name, re.sub(r"(?m)^\d\. ", "", form))]
             continue
         for address in ADDRESSES if _ADDRESS.search(text) else ADDRESSES[:1]:
             form = _ADDRESS.sub(address, text)
@@ -84,17 +83,43 @@ def known() -> list[tuple[str, str]]:
 
 
 #: Spellings that count as the word before them.
-SPELLINGS = {"license": ["licence"], "licensed": ["licenced"], "sublicense": ["sublicence"], "noninfringement": ["non-infringement"],
+SPELLINGS = {"license": ["licence"], "licensed": ["licenced"], "sublicense": ["sublicence"], "https": ["http"],
              "merchantability": ["merchantibility"], "authorization": ["authorisation"], "organization": ["organisation"]}
-#: A copyright line begins with a mark, or with the word and names a year or a mark.
-COPYRIGHT = re.compile(rb"\s*(\(c\)|\xc2\xa9|copyright\b.*?(\d|\(c\)|\xc2\xa9))", re.IGNORECASE)
+_YEAR = rb"(?:\d{4}|[\[{<]?(?:yyyy|year)\b[\]}>]?)"
+_MARK = rb"(?:\(c\)|\xc2\xa9)"
+_NAMES = rb"(?-i:(?:[ ,]+(?:by|the|and|of|others|authors|contributors|&|[A-Z][^\s,]*)){1,12}?)"
+#: What may begin a copyright statement, or name the owner within a licence.
+_CANDIDATE = re.compile(rb"copyright|\(c\)|\xc2\xa9|all\s+rights\s+reserved|neither\s+the\s+names?\s+of", re.IGNORECASE)
+#: The beginning of a statement up to its first year or mark; a lone ``(c)`` may number a clause.
+_STATEMENT = re.compile(rb"copyright[\s:,-]*(?:" + _MARK + rb"|" + _YEAR + rb")|copyright" + _NAMES + rb"[ ,]+(?:" + _MARK + rb"|" + _YEAR
+                        + rb")|\xc2\xa9|\(c\)\s*(?:copyright\b|" + _YEAR + rb")", re.IGNORECASE)
+#: A holder without a year; the heading of a clause ends with a full stop, a name only where it is abbreviated.
+_ONLY_NAMES = re.compile(rb"\(c\)" + _NAMES + rb"(?-i:(?<![a-z]{4}\.))[ ,\r]*$", re.IGNORECASE)
+_RESERVED = re.compile(rb"all\s+rights\s+reserved", re.IGNORECASE)
+_OWNER_END = re.compile(rb"\snor\s+the\s+names?\s+of\b", re.IGNORECASE)
+#: The end of a sentence, but not of an initial or a common abbreviation.
+_SENTENCE = rb"(?<!\b[A-Za-z])(?<!\b(?:Co|Jr|Sr|Dr|St))(?<!\b(?:Inc|Ltd|LTD|INC))(?<!\bCorp)\.\s+(?=[A-Z])"
 
 
 def _hash(text: str) -> np.uint64:
     return word_hashes(*utf8(pa.array([text]))).hashes[0]
 
 
-_SPELT = {_hash(other): _hash(word) for word, others in SPELLINGS.items() for other in others if "-" not in other}
+def _openings() -> re.Pattern:
+    """Finds the first three words of a licence or notice, or of what follows a copyright line in one."""
+    found = set()
+    for _, text in known():
+        lines = [line for line in text.encode().splitlines() if line.strip()]
+        for before, line in zip([b"copyright 2000", *lines], lines):
+            words = re.findall(rb"[a-z0-9]+", line.lower())[:3]
+            if len(words) == 3 and _STATEMENT.search(before):
+                found.add(rb"[^a-z0-9\x80-\xff]+".join(w.replace(b"license", b"licen[cs]e") for w in words))
+    return re.compile(rb"(?i:(?<![a-z0-9\x80-\xff])(?:" + b"|".join(sorted(found)) + rb")\b)|" + _SENTENCE)
+
+
+_OPENING = _openings()
+_SPELT = {_hash(other): _hash(word) for word, others in SPELLINGS.items() for other in others}
+_NON, _INFRINGEMENT, _NONINFRINGEMENT = map(_hash, ("non", "infringement", "noninfringement"))
 _FROM = np.array(sorted(_SPELT), U64)
 _TO = np.array([_SPELT[x] for x in _FROM], U64)
 
@@ -108,26 +133,67 @@ def _digests(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.where(n > 0, mix((total[bounds[1:]] - total[bounds[:-1]]) * inverse[bounds[:-1]] + n.astype(U64)), U64(0)).view(np.int64)
 
 
+def _is_statement(raw: bytes, at: int, end: int) -> bool:
+    return bool(_STATEMENT.match(raw, at, end) or _RESERVED.match(raw, at, end))
+
+
+def without_statements(data: np.ndarray, lines: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The bytes with copyright statements, and owners that a licence names, blanked."""
+    raw, out = data.tobytes(), data.copy()
+    found = [m.span() for m in _CANDIDATE.finditer(raw)]
+    places = np.array([a for a, _ in found], np.int64)
+    line_ends, text_ends = (ends[np.searchsorted(ends, places, "right")].tolist() if found else [] for ends in (lines, offsets))
+    found.append((len(raw), len(raw)))
+    free = 0
+    for i, (line_end, text_end) in enumerate(zip(line_ends, text_ends)):
+        at, after = found[i]
+        if at < free or after > text_end:
+            continue
+        if _RESERVED.match(raw, at, text_end):
+            free = after
+        elif raw[at] in b"Nn":
+            if owner := _OWNER_END.search(raw, after, min(text_end, found[i + 1][0])):
+                at, free = after, owner.start()
+            else:
+                continue
+        elif begun := _STATEMENT.match(raw, at, line_end):
+            free, following = begun.end(), i + 1
+            while True:  # the holder, up to what ends it
+                while found[following][0] < free:
+                    following += 1
+                stop = min(found[following][0], line_end)
+                if end := _OPENING.search(raw, free, stop):
+                    free = end.start()
+                    break
+                free = stop
+                if stop == line_end or _is_statement(raw, stop, text_end):
+                    break
+                free = min(found[following][1], line_end)
+        elif named := _ONLY_NAMES.match(raw, at, line_end):
+            free = named.end()
+        else:
+            continue
+        out[at:free] = 32
+    return out
+
+
 def canonical_digests(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Digest of each whole text; text and digest of each line."""
     data, offsets = utf8(texts)
     breaks = np.flatnonzero(data == 10) + 1
     lines = np.unique(np.concatenate([offsets, breaks]))
-    words = word_hashes(data, lines)
-    hashes = words.hashes
+    words = word_hashes(without_statements(data, lines, offsets), lines)
+    hashes, text = words.hashes, np.searchsorted(offsets, lines[:-1], "right") - 1
+    keep = np.ones(len(hashes), bool)
     if len(hashes):
         at = np.minimum(np.searchsorted(_FROM, hashes), len(_FROM) - 1)
         hashes = np.where(_FROM[at] == hashes, _TO[at], hashes)
-    starts, ends = lines[:-1], lines[1:]
-    drop = np.zeros(len(starts), bool)
-    for i in np.flatnonzero(np.isin(data[starts], list(b"Cc( \xc2"))) if len(starts) else []:
-        drop[i] = COPYRIGHT.match(data[starts[i]:min(ends[i], starts[i] + 200)].tobytes()) is not None
-    counts = np.where(drop, 0, np.diff(words.bounds))
-    kept = hashes[np.repeat(~drop, np.diff(words.bounds))]
-    bounds = np.concatenate([[0], np.cumsum(counts)])
-    text = np.searchsorted(offsets, starts, "right") - 1
-    whole = bounds[np.searchsorted(lines, offsets)]
-    return _digests(kept, whole), text, _digests(kept, bounds)
+        of_word = text[words.text_of_word()]
+        split = np.flatnonzero((hashes[:-1] == _NON) & (hashes[1:] == _INFRINGEMENT) & (of_word[:-1] == of_word[1:]))
+        hashes[split], keep[split + 1] = _NONINFRINGEMENT, False
+    bounds = np.concatenate([[0], np.cumsum(keep)])[words.bounds]
+    kept = hashes[keep]
+    return _digests(kept, bounds[np.searchsorted(lines, offsets)]), text, _digests(kept, bounds)
 
 
 def known_digests() -> dict[int, str]:
