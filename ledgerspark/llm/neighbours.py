@@ -10,8 +10,9 @@ Queries meet all rows in blocks: rows and queries are dealt into blocks of bound
 each pair of blocks is one group, and only the best k of a group leave it.  The work is
 queries times rows, one bit per dimension; nothing is broadcast and no row is left out.
 
-Odd input: vectors that are null, zero, of another length than most, or hold null or
-non-finite components take no part; rows that repeat an id are candidates each.
+Odd input: vectors that are null, zero, or hold null or non-finite components take no
+part; vectors are compared with those of their own length.  Rows that repeat an id are
+candidates each, and each distinct query has its own list, also where queries share an id.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 4_096
 #: Standard deviations of the estimate that its bounds span; a miss is a one-in-millions event.
 SPREAD = 5.0
-_RESULT = "query_id long, vec_id long, score double"
+_RESULT = "query_id long, query_key long, vec_id long, score double"
 
 
 def rotation(size: int) -> np.ndarray:
@@ -42,12 +43,12 @@ def encode(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """Query, vector and exact inner product of the ``k`` best in this block, for each query."""
+    """Place of the query, vector and exact inner product of the ``k`` best in this block, for each query."""
     size = vectors.shape[1]
     codes, length, aligned = encode(vectors)
     signs = (np.unpackbits(codes, axis=1, count=size).astype(np.float32) * 2 - 1) / np.float32(np.sqrt(size))
     turned = (queries @ rotation(size)).astype(np.float32)
-    spread = SPREAD * length * np.sqrt(np.maximum(1 - aligned**2, 0)) / (aligned * np.sqrt(max(size - 1, 1)))
+    spread = SPREAD * length * np.sqrt(np.maximum(1 - aligned**2, 0)) / (aligned * np.sqrt(max(size - 1, 1))) + 1e-5 * length  # and single precision
     out: list[tuple] = []
     for at in range(0, len(queries), 256):
         part = slice(at, at + 256)
@@ -60,7 +61,7 @@ def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
             near = np.flatnonzero(row & (ids != query_ids[at + q]))
             score = (vectors[near] * queries[at + q]).sum(axis=1)
             best = np.lexsort((ids[near], -score))[:k]
-            out.append((np.full(len(best), query_ids[at + q]), ids[near][best], score[best]))
+            out.append((np.full(len(best), at + q), ids[near][best], score[best]))
     return tuple(np.concatenate(c) for c in zip(*out)) if out else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
 
 
@@ -75,27 +76,26 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         return df.select(F.col("vec_id").cast("long"), values.alias("embedding")).where(F.col("vec_id").isNotNull() & fine)
 
     rows, asked = clean(vectors), clean(queries)
-    sizes = rows.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").limit(1).collect()
-    if not sizes:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    of_size = F.size("embedding") == sizes[0]["size"]
-    rows, asked = rows.where(of_size), asked.where(of_size)
-    row_blocks, query_blocks = sizes[0]["count"] // BLOCK_ROWS + 1, asked.count() // BLOCK_ROWS + 1
-    deal = lambda blocks: F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(blocks))
-    every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
-    left = asked.select("*", deal(query_blocks).alias("q")).select("*", every(row_blocks).alias("r"))
-    right = rows.select("*", deal(row_blocks).alias("r")).select("*", every(query_blocks).alias("q"))
+    size = F.size("embedding").alias("size")
+    blocks = lambda df, name: df.groupBy(size).agg((F.floor(F.count("*") / BLOCK_ROWS) + 1).alias(name))
+    counts = F.broadcast(blocks(rows, "row_blocks").join(blocks(asked, "query_blocks"), "size"))
+    key = F.xxhash64("vec_id", "embedding").alias("key")
+    every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+    dealt = lambda df: df.select("*", size, key).join(counts, "size")
+    left = (dealt(asked).select("size", "vec_id", "embedding", "key", F.pmod("key", "query_blocks").alias("q"), every("row_blocks").alias("r")))
+    right = (dealt(rows).select("size", "vec_id", "embedding", F.pmod("key", "row_blocks").alias("r"), every("query_blocks").alias("q")))
 
     def search(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
         if not len(a) or not len(b):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        a = a.drop_duplicates("vec_id")
-        found = search_block(a["vec_id"].to_numpy(), np.stack(a["embedding"]), b["vec_id"].to_numpy(), np.stack(b["embedding"]), k)
-        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), found)))
+            return pd.DataFrame({"query_id": [], "query_key": [], "vec_id": [], "score": []})
+        a = a.drop_duplicates(["vec_id", "key"])
+        ids = a["vec_id"].to_numpy()
+        at, found, score = search_block(ids, np.stack(a["embedding"]), b["vec_id"].to_numpy(), np.stack(b["embedding"]), k)
+        return pd.DataFrame({"query_id": ids[at], "query_key": a["key"].to_numpy()[at], "vec_id": found, "score": score})
 
-    found = left.groupBy("q", "r").cogroup(right.groupBy("q", "r")).applyInPandas(search, _RESULT)
+    found = left.groupBy("size", "q", "r").cogroup(right.groupBy("size", "q", "r")).applyInPandas(search, _RESULT)
     best = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("minus"), "vec_id"))), 1, k)
-    return (found.groupBy("query_id").agg(best.alias("best")).select("query_id", F.posexplode("best").alias("rank", "one"))
+    return (found.groupBy("query_id", "query_key").agg(best.alias("best")).select("query_id", F.posexplode("best").alias("rank", "one"))
             .select("query_id", (F.col("rank") + 1).alias("rank"), "one.vec_id", (-F.col("one.minus")).alias("score")))
 
 
