@@ -49,7 +49,11 @@ def text_member(elem: Column, name: str) -> Column:
     return F.when(F.length(value) <= MAX_JSON_TEXT, value)
 
 
-def typed_member(elem: Column, name: str, data_type: str) -> Column:
-    if data_type == "int":  # "5.0" is an int by value
-        return F.variant_get(elem, member_path(name), "decimal(38,6)").cast("int")
-    return F.variant_get(elem, member_path(name), data_type)
+def typed_member(elem: Column, name: str, data_type: str, row_id: Column | None = None) -> Column:
+    """Member as a number of the given type; an int is read by value, so "5.0" is 5 and 5.7 fails the job."""
+    if data_type != "int":
+        return F.variant_get(elem, member_path(name), data_type)
+    value = F.variant_get(elem, member_path(name), "decimal(38,18)")
+    where = F.lit("") if row_id is None else F.concat(F.lit(" in row "), F.coalesce(row_id.cast("string"), F.lit("NULL")))
+    fraction = F.raise_error(F.concat(F.lit(f"{name} is no whole number"), where))
+    return F.when(value.isNull() | (value % 1 == 0), value.cast("int")).otherwise(fraction.cast("int"))

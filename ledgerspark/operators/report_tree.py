@@ -102,10 +102,10 @@ def report_tree(tree_nodes: DataFrame, report_ids=THIN_CAP_REPORTS,
 
 
 def with_subtotals(positions: DataFrame, keys: list[str]) -> DataFrame:
-    """Account rows plus one subtotal row (empty symbol and name) per report line."""
+    """Account rows plus one subtotal row (account 0, empty symbol and name) per report line."""
     group = [*keys, "Id", "IsNegative", "Description", "ReportNode"]
     subtotals = (positions.groupBy(*group).agg(F.sum("Saldo").alias("Saldo"))
-                 .select(*keys, "Id", F.lit(None).cast("bigint").alias("AccountId"),
+                 .select(*keys, "Id", F.lit(0).cast("bigint").alias("AccountId"),
                          F.lit("").alias("Symbol"), F.lit("").alias("Name"), "Description",
                          "IsNegative", "ReportNode", "Saldo"))
     cols = [*keys, "Id", "AccountId", "Symbol", "Name", "Description", "IsNegative",
@@ -136,7 +136,7 @@ def fill_report_tree(lines: DataFrame, subtotals: DataFrame, keys: list[str],
 
     Lines meet their rows through an inner join (a line carrying very many
     account rows can be split by adaptive execution), and lines without rows
-    are added by an anti join against the subtotal rows (``AccountId`` NULL):
+    are added by an anti join against the subtotal rows (empty ``Symbol``):
     every line with rows has one, so that side holds a handful of rows per
     line whatever the number of accounts.
     """
@@ -144,7 +144,7 @@ def fill_report_tree(lines: DataFrame, subtotals: DataFrame, keys: list[str],
         *keys, "Id", "Node", "ReportNode", "Description", "IsNegative")
     rows = subtotals.select(*keys, "Id", "Symbol", "Name", "Saldo")
     filled = base.join(rows, on=[*keys, "Id"], how="inner")
-    has_rows = subtotals.filter(c("AccountId").isNull()).select(*keys, "Id")
+    has_rows = subtotals.filter(c("Symbol") == "").select(*keys, "Id")
     empty = (base.join(has_rows, on=[*keys, "Id"], how="left_anti")
              .select(*base.columns, F.lit(None).cast("string").alias("Symbol"),
                      F.lit(None).cast("string").alias("Name"),

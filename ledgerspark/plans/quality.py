@@ -31,7 +31,7 @@ def _extra_rows(df: DataFrame, keys: list[str], table: str, check: str) -> DataF
 
 def bad_json(df: DataFrame) -> F.Column:
     """Payload is NULL, not valid JSON, or an empty array."""
-    doc = J.parse(c("Data"))
+    doc = F.try_parse_json(c("Data"))  # counts what J.parse would fail on
     return c("Data").isNull() | doc.isNull() | F.coalesce(F.size(J.elements(doc)) == 0,
                                                           F.lit(False))
 

@@ -9,10 +9,12 @@ import pytest
 
 from ledgerspark.operators import settlements as S
 from ledgerspark.operators import trial_balance as TB
+from ledgerspark.operators.report_tree import with_subtotals
 from ledgerspark.plans import settlements as P
 from ledgerspark.plans.bank_reports import approx_distinct_counterparties
+from ledgerspark.plans.quality import input_quality_report
 from ledgerspark.plans.thin_cap import mapping_changes_between
-from tests.builders import frame
+from tests.builders import frame, ledger
 
 STAMP = dt.datetime(2024, 1, 1)
 
@@ -36,6 +38,30 @@ def test_blank_payloads_and_ints_by_value(spark):
     assert sorted(r["Id"] for r in rows) == [5, 6]
 
 
+@pytest.mark.parametrize("number", ["5.7", '"7.9"'])
+def test_fraction_in_a_whole_number_field_fails_and_names_its_row(spark, number):
+    with pytest.raises(Exception, match="Zwloka is no whole number in row 1"):
+        S.explode_json_records(reports(spark, "[]", f'[{{"Zwloka":{number}}}]')).collect()
+
+
+def test_quality_report_counts_unreadable_payloads(spark):
+    # deliberately broken texts, made up for this test
+    data = ["[1]", "[]", None, " ", '[{"Id":1},{"Id":', '[{"Id":1}]']
+    tables = ledger(spark, report_data=[{"Id": i, "Data": d} for i, d in enumerate(data)])
+    counts = {(r["TableName"], r["CheckName"]): r["Failing"] for r in input_quality_report(tables).collect()}
+    assert counts["report_data", "bad_json"] == 4
+    assert counts["map_entries", "bad_json"] == 0
+
+
+def test_subtotals_have_account_zero(spark):
+    # Id, AccountId, Symbol, Name, Description, IsNegative, ReportNode, Saldo
+    rows = [(5, 1, "401", "a", "line", False, "/1/", 10), (5, 2, "402", "b", "line", False, "/1/", -4), (6, 1, "401", "a", "other", True, "/2/", 1)]
+    positions = spark.createDataFrame(rows, "Id long, AccountId long, Symbol string, Name string, Description string, "
+                                            "IsNegative boolean, ReportNode string, Saldo int")
+    got = with_subtotals(positions, []).where("Symbol = ''").select("Id", "AccountId", "Name", "Saldo").collect()
+    assert sorted(tuple(r) for r in got) == [(5, 0, "", 6), (6, 0, "", 1)]
+
+
 def test_null_tenant_and_stamp_keep_their_items(spark):
     data = reports(spark, '[{"Id":1}]')
     for job in (P.settlement_reports_by_tenant, P.settlement_reports_all):
