@@ -4,8 +4,11 @@ import random
 
 import numpy as np
 
-from corpus_pipeline import keep_one_of_each
-from ledgerspark.llm.near_duplicates import connected, dart_signatures, duplicate_groups, perhaps_among
+from ledgerspark.llm import near_duplicates
+from ledgerspark.llm.components import connected
+from ledgerspark.llm.near_duplicates import compare_bands, dart_signatures, duplicate_groups, perhaps_among
+from ledgerspark.llm.scratch import Scratch
+from ledgerspark.llm.stages import keep_one_of_each
 from ledgerspark.llm.words import Words, mix
 from tests.llm.reference import shingles
 
@@ -49,6 +52,29 @@ def test_groups_equal_all_pairs(spark):
     assert duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_pairs_grow_with_the_rows(spark):
+    rows = [(id, band, band) for band in range(3) for id in range(2_000)] + [(i, 3 + i // 4, 3) for i in range(400)]
+    pairs, large = compare_bands(spark.createDataFrame(rows, "id long, band long, last int"), Scratch(spark, "test"))
+    assert large.count() == 3 * 1_999
+    assert pairs.count() < 2_000 + 600
+
+
+def test_large_group_of_near_copies(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "FEW", 3)
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(300)]
+    rows = [(0, " ".join(base))]
+    for i in range(1, 200):  # each is similar to the first, most pairs of them are not
+        copy = list(base)
+        for at in rng.sample(range(300), 6):
+            copy[at] = f"x{i}"
+        rows.append((i, " ".join(copy)))
+    for i in range(200, 300):  # a common passage in texts of their own
+        rows.append((i, " ".join(base[:60] + [f"y{i}k{k}" for k in range(60)])))
+    got = {r.doc_id: r.group_id for r in duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: 0 if i < 200 else i for i in range(300)}
+
+
 def test_missing_ids_do_not_split_a_group(spark):
     rows = [(i, "one text in several copies") for i in (None, 9, 5)] + [(None, "no copy of this has an id")] * 3
     got = duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
@@ -60,7 +86,7 @@ def test_one_document_of_each_group_stays(spark):
     base = [f"w{i}" for i in range(60)]
     rows = [(5, " ".join(base), "a"), (5, " ".join([*base, "more"]), "a"), (8, " ".join(base), "a"), (None, " ".join(base), "a"),
             (6, "a text of its own", "b"), (None, "nobody gave this an id", "b"), (7, "!!", "c"), (9, "!!", "c"), (7, None, "c")]
-    docs = spark.createDataFrame(rows * 3, "doc_id long, text string, lang string")
+    docs = spark.createDataFrame(rows * 3, "doc_id long, text string, lang string").selectExpr("*", "lang as _id", "lang as _key", "lang as text_key", "lang as document")
     left = keep_one_of_each(spark, docs, "").collect()
     assert sorted((r.doc_id or 0, r.lang) for r in left) == [(0, "b"), (5, "a"), (6, "b"), (7, "c"), (7, "c"), (9, "c")]
     assert sum(r.kept for r in duplicate_groups(docs).collect()) == 6
