@@ -1,67 +1,23 @@
 """Prepares a text corpus for training, stage by stage.
 
-Each stage takes the documents its predecessor kept and returns a DataFrame; ``run``
-writes each result as Parquet in the session's shared folder and reads it again, so a
-stage never depends on executors that may be gone.  All but the last stage return the
-columns of ``documents``.
+Each stage (see ``ledgerspark.llm.stages``) takes the documents its predecessor kept.
+``run`` writes each result as Parquet in the session's shared folder and reads it again,
+so a stage never depends on executors that may be gone.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgerspark.llm import decontamination, near_duplicates, packing, personal_data, toxicity
+from ledgerspark.llm import stages
 from ledgerspark.session import work_dir
 
-
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` and text are not among ``rejected`` (doc_id, text_key)."""
-    gone = rejected.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    return docs.join(gone, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_key") == decontamination.text_key()), "left_anti")
-
-
-def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that the classifier, learnt from all labels, finds toxic."""
-    model = toxicity.learn_from_labels(docs, spark.read.parquet(f"{folder}/labels.parquet"), held_out=-1)
-    return toxicity.keep_clean(docs, model)
-
-
-def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group of near-duplicates, that with the smallest id, and one of repeated rows."""
-    texts = (near_duplicates.duplicate_groups(docs).groupBy("doc_id", "text_key")
-             .agg(F.max("kept").alias("kept"), F.count("*").alias("n")).checkpoint())
-    repeated = texts.where("kept and n > 1").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-    # repetitions are reduced before the join, so that a row repeated very often is no burden to it
-    again = (near_duplicates.perhaps_among(docs.withColumn("text_key", decontamination.text_key()), "text_key", repeated.select(F.col("_key").alias("text_key")))
-             .dropDuplicates(["doc_id", "text_key"])
-             .join(repeated, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_key") == F.col("text_key")), "left_semi"))
-    return without(docs, texts.where("not kept or n > 1")).unionByName(again.select(*docs.columns))
-
-
-def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents of which a twentieth or more stems from the benchmark."""
-    found = decontamination.benchmark_overlap(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return without(docs, found.where(decontamination.is_contaminated()))
-
-
-def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replaces personal data and credentials in the texts."""
-    clean = personal_data.redact_texts(docs)
-    return clean.withColumn("n_chars", F.length("text").cast(dict(docs.dtypes)["n_chars"])) if "n_chars" in docs.columns else clean
-
-
-def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Packs the texts into training sequences."""
-    return packing.pack_documents(docs, packing.default_vocabulary())
-
-
 STAGES = [
-    ("toxicity", drop_toxic),
-    ("near duplicates", keep_one_of_each),
-    ("benchmark decontamination", drop_contaminated),
-    ("personal data", redact_personal_data),
-    ("packing", pack),
+    ("toxicity", stages.drop_toxic),
+    ("near duplicates", stages.keep_one_of_each),
+    ("benchmark decontamination", stages.drop_contaminated),
+    ("personal data", stages.redact_personal_data),
+    ("packing", stages.pack),
 ]
 
 
@@ -69,6 +25,7 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """Applies all stages to ``documents`` in a folder of tables."""
     docs, out = spark.read.parquet(f"{folder}/documents.parquet"), work_dir(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, folder).write.parquet(f"{out}/{number}")
-        docs = spark.read.parquet(f"{out}/{number}")
+        kept = stage(spark, docs, folder)
+        kept.write.parquet(f"{out}/{number}")
+        docs = spark.read.schema(kept.schema).parquet(f"{out}/{number}")
     return docs
