@@ -11,7 +11,8 @@ padding; windows of half and a quarter of the length are therefore also looked u
 Work proceeds in blocks; the last window of a block stays open and joins the next one, so
 memory is bounded by a block and the longest document.
 
-Odd input: a null or empty text is one end token; repeated rows are packed each.
+Odd input: a null or empty text is one end token; repeated rows are packed each; a text of any
+length and kind is encoded whole, also one of nothing but spaces.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,12 +68,27 @@ def encoder(vocabulary: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special), ends
 
 
-def encode(tokenizer: tiktoken.Encoding, text: str) -> np.ndarray:
+@lru_cache(maxsize=1)
+def patient_encoder(vocabulary: str) -> tokenizers.Tokenizer:
+    """A slower tokenizer of the same vocabulary that takes texts of any kind."""
+    return tokenizers.Tokenizer.from_str(vocabulary)
+
+
+def encode(vocabulary: str, text: str) -> np.ndarray:
+    """Token ids of a text and the end token."""
+    fast = encoder(vocabulary)[0]
+
+    def ids(part: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(part, allowed_special="all")
+        except ValueError:  # hundreds of thousands of spaces or line breaks in a row are beyond its pattern
+            return np.array(patient_encoder(vocabulary).encode(part, add_special_tokens=False).ids, np.uint32)
+
     parts, at = [], 0
     while len(text) - at > MOST_CHARACTERS and (cut := _LONE_SPACE.search(text, at + MOST_CHARACTERS)):
-        parts.append(tokenizer.encode_to_numpy(text[at:cut.start()], allowed_special="all"))
+        parts.append(ids(text[at:cut.start()]))
         at = cut.start()
-    return np.concatenate([*parts, tokenizer.encode_to_numpy(text[at:], allowed_special="all"), [END]]).astype("<u4")
+    return np.concatenate([*parts, ids(text[at:]), [END]]).astype("<u4")
 
 
 def padding(length: int) -> int:
@@ -161,8 +178,8 @@ def pack_documents(documents: DataFrame, vocabulary: str) -> DataFrame:
     sent = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches):
-        tokenizer, ends = encoder(sent.value)
-        texts = ((i, encode(tokenizer, t or "")) for batch in batches for part in slices(batch, "text")
+        _, ends = encoder(sent.value)
+        texts = ((i, encode(sent.value, t or "")) for batch in batches for part in slices(batch, "text")
                  for i, t in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()))
         for rows in pack(texts, ends, TaskContext.get().partitionId() << 36):
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), COLUMNS.values())] if rows else

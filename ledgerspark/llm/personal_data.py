@@ -38,6 +38,7 @@ CUES = ["password", "passwd", "token", "secret", "api_key", "apikey"]
 PREFIXES = ["AKIA", "ASIA", "ghp_"]
 _VALUE = re.compile(r"""[ ]?[=:][ ]?["']?([A-Za-z0-9_+/.-]{8,})""")
 _KEY = re.compile(r"[A-Za-z0-9_]{16,}")
+_NOT_IN_LINK = re.compile(r"[\s<>\"']|\Z")
 
 
 def _lower(text: str) -> str:
@@ -120,6 +121,7 @@ def _phone(text: str, at: int) -> tuple[bool, int]:
 def spans(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of all personal data in a text, by start, then as ``KINDS`` are listed."""
     found, free = [], dict.fromkeys(KINDS, 0)
+    link_end = 0  # of the link looked at last
     for last, (anchor, size) in automaton().iter(_lower(text)):
         at = last - size + 1
         if anchor == "0":
@@ -140,14 +142,16 @@ def spans(text: str) -> list[tuple[int, int, str]]:
                 if good:
                     found.append((at, free["phone"], "phone"))
         elif anchor == "/":
-            start, end = at, last + 1
-            while start > free["link"] and text[start - 1] in LABEL:
-                start -= 1
-            while end < len(text) and not text[end].isspace() and text[end] not in "<>\"'":
-                end += 1
-            if start < at and end > last + 1 and "@" in text[last + 1:end].split("/")[0]:  # a link with credentials
-                free["link"] = end
-                found.append((start, end, "link"))
+            if at >= link_end:  # links within a link end where it does
+                link_end = _NOT_IN_LINK.search(text, last + 1).start()
+            slash = text.find("/", last + 1, link_end)
+            if text.find("@", last + 1, link_end if slash < 0 else slash) >= 0:  # a link with credentials
+                start = at
+                while start > free["link"] and text[start - 1] in LABEL:
+                    start -= 1
+                if start < at:
+                    free["link"] = link_end
+                    found.append((start, link_end, "link"))
         elif at >= free["account"] and (anchor == "=" or text[at:last + 1] in PREFIXES):
             if match := _VALUE.match(text, last + 1) if anchor == "=" else _KEY.match(text, at):
                 free["account"] = match.end()
