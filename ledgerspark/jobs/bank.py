@@ -11,6 +11,10 @@ from ledgerspark.operators.allocation import document_totals as _document_totals
 from ledgerspark.plans import bank_reports as R
 from ledgerspark.plans.bank_postings import (bank_postings as _bank_postings, coded_pairs,
                                              posting_rows, statement_pairs)
+from ledgerspark.plans.incremental import postings_table, repost_window
+from ledgerspark.plans.posting_files import read_posting_files, write_posting_files
+from ledgerspark.plans.posting_run import post_with_quarantine
+from ledgerspark.session import work_dir
 from ledgerspark.sources.tables import LedgerTables
 
 c = F.col
@@ -219,12 +223,41 @@ def input_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def bank_postings_incremental(spark: SparkSession, folder: str, table_root: str,
                               start, end) -> DataFrame:
-    """Re-posts the statements paid in ``[start, end)`` into the versioned table at
-    ``table_root`` and returns the table as committed."""
-    from ledgerspark.plans.incremental import repost_window
-    from ledgerspark.sources.versioned import VersionedTable
+    """Re-posts the statements paid in ``[start, end)`` into the stored postings at
+    ``table_root``, rewriting only the months they touch, and returns the table."""
     repost_window(_tables(spark, folder), table_root, start, end)
-    return VersionedTable(spark, table_root).read()
+    return postings_table(spark, table_root).read()
+
+
+def posting_export_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Writes one import file per register month and returns all rows as read back."""
+    root = root or work_dir(spark, "posting-files")
+    write_posting_files(posting_rows(_tables(spark, folder)), root)
+    return read_posting_files(spark, root)
+
+
+def posting_run_with_quarantine(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Posts what can be posted, sets the rest aside, and accounts for every statement."""
+    return post_with_quarantine(_tables(spark, folder), root or work_dir(spark, "posting-run"))
+
+
+def duplicate_invoice_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Vendor invoices that more than one bank statement pays."""
+    t = _tables(spark, folder)
+    return R.duplicate_invoice_payments(t.bank_statement_details, t.dimensions_accountant)
+
+
+def deferred_cost_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """Release of deferred costs by deferred account, cost account and month.
+
+    Fails if a statement's positions total zero, as no share of it can be told.
+    """
+    t = _tables(spark, folder)
+    zero = (_document_totals(t.dimensions_controlling).filter(c("DocumentAmount") == 0)
+            .join(t.bank_statement_details, on=ID, how="left_semi").first())
+    if zero:
+        raise ZeroDivisionError(f"division by zero: the positions of statement {zero[ID]} total zero")
+    return R.deferred_cost_schedule(coded_pairs(t).transform(P.with_amounts).transform(P.with_vat).transform(P.route_postings))
 
 
 def posting_documents(spark: SparkSession, folder: str) -> DataFrame:

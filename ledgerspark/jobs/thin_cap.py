@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from ledgerspark.operators import report_tree as RT
 from ledgerspark.operators import trial_balance as TB
 from ledgerspark.plans import thin_cap as P
+from ledgerspark.session import work_dir
 from ledgerspark.sources.tables import LedgerTables
+from ledgerspark.sources.versioned import publish
 
 c = F.col
 KEYS = TB.SNAPSHOT
@@ -185,6 +187,19 @@ def thin_cap_reports_all(spark: SparkSession, folder: str) -> DataFrame:
         *KEYS, "Node", "Id", "Description", "Value", "Account", "Name")
 
 
+def thin_cap_reports_all_as_of(spark: SparkSession, folder: str, at=None, table_root: str | None = None) -> DataFrame:
+    """Writes each tenant's report rows as the books stood at ``at`` (default: the latest balance stamp)."""
+    t = _tables(spark, folder)
+    run = P.ThinCapRun(t, P.latest_snapshots(t, _stamps(t)[1] if at is None else at).checkpoint())
+    rows = run.presented.select(*KEYS, "Node", "Id", "Description", "Value", "Account", "Name")
+    return publish(rows, table_root or work_dir(spark, "thin-cap-as-of"))
+
+
+def thin_cap_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Every past report's positions under each account's newest mapping."""
+    return P.thin_cap_restatement(_tables(spark, folder))
+
+
 def thin_cap_documents_all(spark: SparkSession, folder: str) -> DataFrame:
     """Thin-cap report document of every tenant and snapshot."""
     return _all(spark, folder).documents

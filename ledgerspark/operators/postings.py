@@ -408,6 +408,19 @@ POSTING_COLUMNS = [
 
 POSTING_COLUMN_NAMES = [name for name, _ in POSTING_COLUMNS]
 
+#: Import columns that are no text.
+_POSTING_TYPES = {
+    **dict.fromkeys(["DataDokumentu", "DataEwidencji", "DataWplywu", "DataOperacji", "PlatnosciTermin",
+                     "WorkersEwidencjaVATNagEwidencjiVATDataZaewidencjonowania"], T.TimestampNTZType()),
+    "PlatnosciKurs": T.DecimalType(18, 4),
+    **dict.fromkeys(["NagEwidencjiVATElementyNetto", "NagEwidencjiVATElementyVAT", "OpisAnalitycznyKwota",
+                     "OpisAnalitycznyKwotaDodatkowa"], MONEY),
+    **dict.fromkeys(["OpisAnalitycznyFeaturesMPKID", "OpisAnalitycznyFeaturesKrajID", "OpisAnalitycznyFeaturesKlientID", ID],
+                    T.LongType()),
+    "OpisAnalitycznyFeaturesLiczbaosob": T.IntegerType(),
+}
+POSTING_SCHEMA = T.StructType([T.StructField(n, _POSTING_TYPES.get(n, T.StringType())) for n in POSTING_COLUMN_NAMES])
+
 
 def _source(src: str) -> Column:
     return F.lit(src[1:-1]) if src.startswith("'") else c(src)

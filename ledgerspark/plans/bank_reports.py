@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerspark.functions.amounts import MONEY, prorate
-from ledgerspark.functions.text import fold
+from ledgerspark.functions.text import fold, text_is
 from ledgerspark.operators.allocation import ID, document_totals, salted_position_join
+from ledgerspark.operators.postings import BUSINESS
 
 c = F.col
 TOTAL = T.DecimalType(28, 2)
@@ -177,3 +178,29 @@ def position_total_mismatch(statements: DataFrame, controlling: DataFrame) -> Da
             .select(ID, "OriginalCurrency", "OriginalCurrencyAmount", "DocumentAmount",
                     (c("DocumentAmount") - c("OriginalCurrencyAmount")).cast(TOTAL)
                     .alias("Difference"), "Positions"))
+
+
+def invoice_number(text: F.Column) -> F.Column:
+    """One form of an invoice number: lower case, anything between letters and digits becomes one slash."""
+    return F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{Nd}]+", "/"), F.lit("/"))
+
+
+def duplicate_invoice_payments(statements: DataFrame, accountant: DataFrame) -> DataFrame:
+    """Vendor invoices that at least two bank statements pay, instalments included."""
+    paid = (accountant.select("CreditorId", invoice_number(c("DocumentNumber")).alias("Invoice"), ID)
+            .filter(c("CreditorId").isNotNull() & (c("Invoice") != "")).distinct())
+    return (paid.join(statements.select(ID, "Amount", "PaymentDate"), on=ID, how="inner")
+            .groupBy("CreditorId", "Invoice")
+            .agg(F.count(F.lit(1)).alias("Statements"), F.sum("Amount").cast("decimal(28,2)").alias("Paid"),
+                 F.min("PaymentDate").alias("FirstPaymentDate"), F.max("PaymentDate").alias("LastPaymentDate"))
+            .filter(c("Statements") >= 2))
+
+
+def deferred_cost_schedule(routed: DataFrame) -> DataFrame:
+    """Net cost that moves from each deferred account to each cost account, by month.
+
+    Private expenses are booked against the employee, not on the deferred account.
+    """
+    return (routed.filter((c("Route") == "deferred") & text_is(c("ExpenditureType"), BUSINESS))
+            .groupBy("DeferredAccount", "CostAccount", F.date_format("ExpenseDate", "yyyy-MM").alias("Month"))
+            .agg(F.sum("Net").cast("decimal(28,2)").alias("Amount"), F.count(F.lit(1)).alias("Rows")))

@@ -1,27 +1,45 @@
 """Daily re-posting of the statements paid in a date window.
 
-The postings table is a :class:`~ledgerspark.sources.versioned.VersionedTable`.
-A run reads its current version, drops every row of the window's statements
-(also when the new run produces none for them), adds the freshly computed
-rows of exactly those statements - computed over all positions and records
-present now - and commits the result as the next version.  Only the window's
-statements are recomputed; the rest of the table is carried over unchanged.
+The postings table is kept in partitions by register month (see
+:mod:`ledgerspark.sources.partitioned`).  A run computes the rows of the window's
+statements over all positions and records present now, finds the months that hold old or
+new rows of them, and rewrites only these months: without the old rows of the window's
+statements (also when the new run produces none for them), with the new ones.  All other
+months keep their files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.allocation import ID
-from ledgerspark.operators.postings import POSTING_COLUMN_NAMES
+from ledgerspark.operators.postings import POSTING_SCHEMA
 from ledgerspark.plans.bank_postings import posting_rows
+from ledgerspark.session import work_dir
+from ledgerspark.sources.partitioned import PartitionedTable, labels_of
 from ledgerspark.sources.tables import LedgerTables
-from ledgerspark.sources.versioned import VersionedTable
 
 c = F.col
 
 
+def register_month() -> F.Column:
+    """Month of the register date as ``2024-03``; NULL without one."""
+    return F.date_format("DataEwidencji", "yyyy-MM")
+
+
+def postings_table(spark: SparkSession, root: str) -> PartitionedTable:
+    """The stored postings at ``root``."""
+    return PartitionedTable(spark, root, POSTING_SCHEMA)
+
+
+def store_postings(rows: DataFrame, root: str) -> PartitionedTable:
+    """Replaces the whole postings table at ``root``."""
+    table = postings_table(rows.sparkSession, root)
+    table.replace(rows, register_month(), labels_of(rows, register_month()) | table.folders().keys())
+    return table
+
+
 def window_statements(statements: DataFrame, start, end) -> DataFrame:
     """Statements whose payment date lies in ``[start, end)``."""
     lo = F.lit(start).cast("timestamp_ntz")
@@ -47,17 +65,16 @@ def scoped_to(tables: LedgerTables, statements: DataFrame) -> LedgerTables:
                         tables.dimensions_key_account.join(enova, on="EnovaId", how="left_semi")))
 
 
-def replaced_postings(tables: LedgerTables, existing: DataFrame, start, end) -> DataFrame:
-    """The postings table after replacing the window's statements (lazy)."""
+def repost_window(tables: LedgerTables, table_root: str, start, end) -> set[str]:
+    """Replaces the window's statements in the table at ``table_root``; returns the months rewritten."""
+    spark, table = tables.spark, postings_table(tables.spark, table_root)
     in_window = window_statements(tables.bank_statement_details, start, end)
-    fresh = posting_rows(scoped_to(tables, in_window), statements=in_window)
-    kept = (existing.select(*POSTING_COLUMN_NAMES)
-            .join(in_window.select(ID), on=ID, how="left_anti")
-            .select(*POSTING_COLUMN_NAMES))
-    return kept.unionByName(fresh.select(*POSTING_COLUMN_NAMES))
-
-
-def repost_window(tables: LedgerTables, table_root: str, start, end) -> int:
-    """Replaces the window's statements in the table at ``table_root``; returns the new version."""
-    table = VersionedTable(tables.spark, table_root)
-    return table.commit(replaced_postings(tables, table.read(), start, end))
+    path = work_dir(spark, "reposted")
+    posting_rows(scoped_to(tables, in_window), statements=in_window).write.parquet(path)
+    fresh, ids = spark.read.schema(POSTING_SCHEMA).parquet(path), in_window.select(ID)
+    old = table.read().select(ID, "DataEwidencji").join(ids, on=ID, how="left_semi")
+    months = labels_of(fresh, register_month()) | labels_of(old, register_month())
+    if months:
+        kept = table.read(months).join(ids, on=ID, how="left_anti")
+        table.replace(kept.unionByName(fresh), register_month(), months)
+    return months

@@ -139,3 +139,34 @@ def settlement_snapshot_diff(rows: DataFrame) -> DataFrame:
         "TenantId", c("_next").alias("CreateDate"), c("CreateDate").alias("PreviousCreateDate"),
         F.lit("removed").alias("Change"), *IDENTITY)
     return added.unionByName(removed)
+
+
+def settlement_item_history(report_data: DataFrame) -> DataFrame:
+    """From when until when each item was open, and with what amount.
+
+    A tenant's snapshots of one source report are a series, those without items included.
+    An item is told by its type, number and counterparty.  Consecutive snapshots that hold
+    it with the same open amount become one period, which ends at the series' next snapshot.
+
+    The window over an item's snapshots sorts one row per snapshot; everything before it
+    is aggregated, so neither a long report nor a frequent item gathers in one task.
+    """
+    series = ["TenantId", "ReportId"]
+    reports = S.source_reports(report_data).filter(c("CreateDate").isNotNull())
+    order = Window.partitionBy(*series).orderBy("CreateDate")
+    stamps = (reports.select(*series, "CreateDate").distinct()
+              .withColumn("_n", F.row_number().over(order)).withColumn("_next", F.lead("CreateDate").over(order)))
+    items = S.distinct_items(S.explode_json_records(reports), [*series, "CreateDate"])
+    open_amounts = (items.groupBy(*series, "CreateDate", *[fold(c(k)).alias(k) for k in IDENTITY])
+                    .agg(F.sum("DoRozliczeniaPLN").cast(TOTAL).alias("Outstanding")))
+    placed = open_amounts.alias("o").join(
+        stamps.alias("s"), F.expr("o.TenantId <=> s.TenantId and o.ReportId = s.ReportId and o.CreateDate = s.CreateDate")
+    ).select("o.*", "s._n", "s._next")
+    item = [*series, *IDENTITY]
+    along = Window.partitionBy(*item).orderBy("_n")
+    goes_on = (F.lag("_n").over(along) == c("_n") - 1) & F.lag("Outstanding").over(along).eqNullSafe(c("Outstanding"))
+    return (placed.withColumn("_new", F.when(goes_on, 0).otherwise(1))
+            .withColumn("_run", F.sum("_new").over(along))
+            .groupBy(*item, "_run")
+            .agg(F.min("CreateDate").alias("ValidFrom"), F.max_by("_next", "_n").alias("ValidTo"), F.first("Outstanding").alias("Outstanding"))
+            .select(*item, "ValidFrom", "ValidTo", "Outstanding"))

@@ -160,6 +160,28 @@ class ThinCapRun:
         return RT.report_documents(self.presented, KEYS)
 
 
+class RestatedRun(ThinCapRun):
+    """The same snapshots as their reports would be with each account's newest mapping."""
+
+    @cached_property
+    def versions(self) -> DataFrame:
+        requests = self.leaf_amounts.select("AccountId", *KEYS).distinct()
+        return requests.join(newest_mappings(self.t.trial_balance_map_entries), on="AccountId", how="left")
+
+
+def newest_mappings(versions: DataFrame) -> DataFrame:
+    """The version with the largest id of each account, whenever it is dated."""
+    newest = F.max(F.struct(c("Id").alias("VersionId"), "MapEntryId"))
+    return (versions.filter(c("CreateDate").isNotNull()).groupBy("AccountId").agg(newest.alias("_v"))
+            .select("AccountId", "_v.VersionId", "_v.MapEntryId"))
+
+
+def latest_snapshots(tables: LedgerTables, at) -> DataFrame:
+    """Each tenant's latest snapshot at or before ``at``."""
+    stamp = F.lit(at).cast("timestamp_ntz")
+    return all_snapshots(tables).filter(c("CreateDate") <= stamp).groupBy("TenantId").agg(F.max("CreateDate").alias("CreateDate"))
+
+
 def trial_balance_by_line(run: ThinCapRun) -> DataFrame:
     """Mapped balance and number of accounts per report line and snapshot."""
     return (run.side_balances.groupBy(*KEYS, "TreeNodeId")
@@ -187,10 +209,32 @@ def unmapped_balance_accounts(run: ThinCapRun) -> DataFrame:
                      .otherwise(F.lit("no_line")).alias("Reason")))
 
 
+def position_values(presented: DataFrame) -> DataFrame:
+    """Value of each statutory position, without its account rows."""
+    return (presented.filter(c("Id").isNotNull() & (c("Account") == ""))
+            .groupBy(*KEYS, "Id").agg(F.sum("Value").cast("decimal(38,6)").alias("Value")))
+
+
+def thin_cap_restatement(tables: LedgerTables) -> DataFrame:
+    """Each position of every past report beside its value under the newest mappings.
+
+    Only snapshots with an account whose newest mapping differs from the one in force then
+    are computed anew; all others keep their values.
+    """
+    run = ThinCapRun(tables, all_snapshots(tables), every_snapshot=True)
+    newest = newest_mappings(tables.trial_balance_map_entries).select("AccountId", c("VersionId").alias("_newest"))
+    affected = (run.versions.join(newest, on="AccountId", how="inner")
+                .filter(~c("VersionId").eqNullSafe(c("_newest"))).select(*KEYS).distinct()).checkpoint()
+    restated = (position_values(RestatedRun(tables, affected).presented).withColumnRenamed("Value", "_restated")
+                .join(affected.withColumn("_affected", F.lit(True)), on=KEYS, how="inner"))
+    both = position_values(run.presented).join(restated, on=[*KEYS, "Id"], how="left")
+    value = F.when(c("_affected"), c("_restated")).otherwise(c("Value")).cast("decimal(38,6)")
+    return both.select(*KEYS, "Id", "Value", value.alias("Restated"), (value - c("Value")).cast("decimal(38,6)").alias("Difference"))
+
+
 def thin_cap_period_change(presented: DataFrame) -> DataFrame:
     """Change of each position's value against the tenant's previous snapshot."""
-    values = (presented.filter(c("Id").isNotNull() & (c("Account") == ""))
-              .groupBy(*KEYS, "Id").agg(F.sum("Value").cast("decimal(38,6)").alias("Value")))
+    values = position_values(presented)
     stamps = presented.select(*KEYS).distinct()
     w = Window.partitionBy("TenantId").orderBy("CreateDate")
     steps = stamps.withColumn("PreviousCreateDate", F.lag("CreateDate").over(w))

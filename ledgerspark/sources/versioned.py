@@ -14,6 +14,9 @@ any store Spark can write to.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 PREFIX = "version="
@@ -52,6 +55,10 @@ class VersionedTable:
             raise FileNotFoundError(f"no committed version under {self.root}")
         return self.spark.read.parquet(self.version_path(number))
 
+    def folders_in(self, path: str) -> list[str]:
+        """Names of the folders directly under ``path``."""
+        return [s.getPath().getName() for s in self._fs.listStatus(self._path(path)) if s.isDirectory()]
+
     def _next_free(self) -> int:
         root = self._path(self.root)
         taken = [0]
@@ -67,3 +74,27 @@ class VersionedTable:
         number = self._next_free()
         df.write.mode("errorifexists").parquet(self.version_path(number))
         return number
+
+    @contextmanager
+    def new_version(self) -> Iterator[str]:
+        """Folder of a new version made of several parts, such as two tables or one file per month.
+
+        It becomes current when the block ends; if that fails, the version before stays current.
+        """
+        path = self.version_path(self._next_free())
+        yield path
+        self._fs.create(self._path(path, "_SUCCESS"), False).close()
+
+    def current_path(self, part: str = "") -> str:
+        """Folder of the current version, or of one of its parts."""
+        number = self.current_version()
+        if number is None:
+            raise FileNotFoundError(f"no committed version under {self.root}")
+        return f"{self.version_path(number)}/{part}".rstrip("/")
+
+
+def publish(df: DataFrame, root: str) -> DataFrame:
+    """Replaces the table at ``root`` by ``df`` and returns it as read again."""
+    table = VersionedTable(df.sparkSession, root)
+    table.commit(df)
+    return table.read()

@@ -1,49 +1,54 @@
 """Merged settlement items kept current as report snapshots arrive.
 
-Reports are read as a stream; the receivable, payable and advance reports of
-one tenant and stamp may arrive in any order and at any time.  Items are
-de-duplicated by Structured Streaming's stateful ``dropDuplicates`` on
-(tenant, stamp, normalised item), so an item already stored from one report is
-not stored again when another report repeats it, whenever that arrives.  The
-state holds one key per distinct item; it is kept in the RocksDB state store
-(spilling to disk, partitioned across executors) unless the session chose
-another provider.  No watermark is used because a late report must still be
-matched against everything stored before it.
+Reports are read as a stream; the receivable, payable and advance reports of one tenant
+and stamp may arrive in any order and at any time.  The item table is kept in partitions
+by the day of the stamp.  A micro-batch merges its items with the stored ones of the days
+it brings and rewrites only these, so nothing is held in memory between batches however
+long the stream runs, and a report that comes late still meets the items stored before.
+Merging the same reports twice gives the same items, so a batch may safely be repeated
+after a stop.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerspark.operators import settlements as S
 from ledgerspark.session import work_dir
+from ledgerspark.sources.partitioned import PartitionedTable, labels_of
 from ledgerspark.sources.tables import read_table_stream
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 KEYS = ["TenantId", "CreateDate"]
+_TYPES = {"string": T.StringType(), "int": T.IntegerType(), S.MONEY_TYPE: T.DecimalType(18, 2)}
+ITEM_SCHEMA = T.StructType([T.StructField("TenantId", T.IntegerType()), T.StructField("CreateDate", T.TimestampNTZType()),
+                            *(T.StructField(name, _TYPES[kind]) for name, kind in S.SETTLEMENT_FIELDS)])
 
 
-def settlement_items_stream(spark: SparkSession, folder: str,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming DataFrame of distinct items per tenant and stamp (append-only)."""
-    reports = read_table_stream(spark, folder, "report_data", max_files_per_trigger)
-    items = S.explode_json_records(S.source_reports(reports))
-    keys = S.item_key_columns()
-    keyed = items.select(*KEYS, *S.FIELD_NAMES, *keys)
-    key_names = [k for k in keyed.columns if k.startswith("_k_")]
-    return keyed.dropDuplicates([*KEYS, *key_names]).select(*KEYS, *S.FIELD_NAMES)
+def item_table(spark: SparkSession, root: str) -> PartitionedTable:
+    """The stored items at ``root``."""
+    return PartitionedTable(spark, root, ITEM_SCHEMA)
+
+
+def merge_reports(table: PartitionedTable, reports: DataFrame) -> None:
+    """Adds the items of newly arrived reports to the stored ones of the same days."""
+    day, reports = F.date_format("CreateDate", "yyyy-MM-dd"), S.source_reports(reports)
+    days = labels_of(reports, day)
+    if days:
+        items = S.explode_json_records(reports).select(*KEYS, *S.FIELD_NAMES)
+        table.replace(S.distinct_items(items.unionByName(table.read(days)), KEYS), day, days)
 
 
 def start_settlement_stream(spark: SparkSession, folder: str, sink: str, checkpoint: str,
                             available_now: bool = True,
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
-    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    writer = (settlement_items_stream(spark, folder, max_files_per_trigger).writeStream
-              .format("parquet").outputMode("append")
-              .option("path", sink).option("checkpointLocation", checkpoint))
+    """Starts the stream that keeps the item table at ``sink`` current."""
+    table = item_table(spark, sink)
+    reports = read_table_stream(spark, folder, "report_data", max_files_per_trigger)
+    writer = (reports.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda rows, batch: merge_reports(table, rows)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -54,6 +59,5 @@ def settlement_records_stream(spark: SparkSession, folder: str, sink: str | None
     base = work_dir(spark, "settlement-stream")
     sink = sink or f"{base}/items"
     checkpoint = checkpoint or f"{base}/checkpoint"
-    query = start_settlement_stream(spark, folder, sink, checkpoint)
-    query.awaitTermination()
-    return spark.read.parquet(sink)
+    start_settlement_stream(spark, folder, sink, checkpoint).awaitTermination()
+    return item_table(spark, sink).read()

@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark.jobs import bank, settlements
-from ledgerspark.plans.incremental import repost_window
+from ledgerspark.plans.incremental import postings_table, repost_window, store_postings
 from ledgerspark.sources.tables import LedgerTables, TABLE_SCHEMAS
 from ledgerspark.sources.versioned import VersionedTable
 from ledgerspark.streaming.postings import start_postings_stream
-from ledgerspark.streaming.settlements import start_settlement_stream
+from ledgerspark.streaming.settlements import item_table, start_settlement_stream
 from tests.compare import bag
 
 OTHER_TABLES = [t for t in TABLE_SCHEMAS if t not in ("bank_statement_details", "report_data")]
@@ -42,12 +42,12 @@ def test_postings_stream_restart_neither_loses_nor_repeats(spark, sf0001, tmp_pa
            .select("BankStatementDetailId").orderBy("BankStatementDetailId").limit(50).collect()]
     held = copy_tables(spark, sf0001, folder, "bank_statement_details", ids)
     start_postings_stream(spark, folder, sink, ckpt).awaitTermination()
-    first = spark.read.parquet(sink).count()
+    first = postings_table(spark, sink).read().count()
     # the held-back statements arrive as a new file; the query restarts from its checkpoint
     held.write.mode("append").parquet(f"{folder}/bank_statement_details.parquet")
     start_postings_stream(spark, folder, sink, ckpt).awaitTermination()
     start_postings_stream(spark, folder, sink, ckpt).awaitTermination()
-    streamed = spark.read.parquet(sink)
+    streamed = postings_table(spark, sink).read()
     batch = bank.bank_postings(spark, folder)
     assert streamed.count() > first
     assert bag(streamed.collect()) == bag(batch.select(*streamed.columns).collect())
@@ -61,7 +61,7 @@ def test_settlement_stream_keeps_items_distinct_across_late_reports(spark, sf000
     start_settlement_stream(spark, folder, sink, ckpt).awaitTermination()
     held.write.mode("append").parquet(f"{folder}/report_data.parquet")
     start_settlement_stream(spark, folder, sink, ckpt).awaitTermination()
-    streamed = spark.read.parquet(sink)
+    streamed = item_table(spark, sink).read()
     batch = settlements.settlement_rows(spark, folder)
     from ledgerspark.operators.settlements import item_key_columns
     keys = ["TenantId", "CreateDate"]
@@ -83,11 +83,14 @@ def test_reposting_a_window_replaces_exactly_its_statements(spark, sf0001, tmp_p
                          .when(F.col("BankStatementDetailId") % 3 == 0, F.lit("kept"))
                          .otherwise(F.col("Opis"))).drop("w").select(*rows.columns))
     root = str(tmp_path / "postings")
-    VersionedTable(spark, root).commit(stale)
+    before = store_postings(stale, root).folders()
+    months = repost_window(tables, root, start, end)
+    once, after = postings_table(spark, root).read(), postings_table(spark, root).folders()
+    assert 0 < len(months) < len(before)
+    assert {m: f for m, f in after.items() if m not in months} == {m: f for m, f in before.items() if m not in months}
+    assert not set(before.values()) & {f for m, f in after.items() if m in months}
     repost_window(tables, root, start, end)
-    once = VersionedTable(spark, root).read()
-    repost_window(tables, root, start, end)
-    twice = VersionedTable(spark, root).read()
+    twice = postings_table(spark, root).read()
     assert bag(once.collect()) == bag(twice.collect())
     assert once.filter(F.col("Opis") == "stale").count() == 0
     outside = stale.join(in_window, "BankStatementDetailId", "left_anti").select(*rows.columns)
