@@ -54,7 +54,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents of which a twentieth or more stems from the benchmark."""
     found = decontamination.benchmark_overlap(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return without(docs, found.where(decontamination.is_contaminated()))
+    rejected = near_duplicates.Scratch(spark, "contaminated").save(found.where(decontamination.is_contaminated()).select("doc_id", "text_key"))
+    return without(docs, rejected)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
