@@ -30,8 +30,10 @@ def jobs() -> dict:
     for name in JOB_MODULES:
         mod = importlib.import_module(name)
         for fname, fn in inspect.getmembers(mod, inspect.isfunction):
-            if fn.__module__ == name and not fname.startswith("_") and \
-                    list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"]:
+            params = list(inspect.signature(fn).parameters.values())
+            # jobs that need more than a folder, such as an earlier import, are called from Python
+            if fn.__module__ == name and not fname.startswith("_") and [p.name for p in params[:2]] == ["spark", "folder"] \
+                    and all(p.default is not p.empty for p in params[2:]):
                 out[fname] = fn
     for fname, modname in STREAMING.items():
         out[fname] = getattr(importlib.import_module(modname), fname)

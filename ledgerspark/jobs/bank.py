@@ -269,3 +269,13 @@ def position_total_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Statements whose positions do not add up to their original amount."""
     t = _tables(spark, folder)
     return R.position_total_mismatch(t.bank_statement_details, t.dimensions_controlling)
+
+
+def ledger_account_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Debits, credits and running balance of every ledger account per bank statement."""
+    return R.ledger_account_statement(posting_rows(_tables(spark, folder)))
+
+
+def posting_corrections(spark: SparkSession, folder: str, imported: DataFrame) -> DataFrame:
+    """Rows to withdraw from the postings imported earlier, and rows to add."""
+    return R.posting_corrections(imported, posting_rows(_tables(spark, folder)))

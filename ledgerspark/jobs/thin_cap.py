@@ -223,3 +223,14 @@ def unmapped_balance_accounts(spark: SparkSession, folder: str) -> DataFrame:
 def chart_of_accounts_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Balance of every account including everything beneath it, per snapshot."""
     return P.chart_of_accounts_rollup(_tables(spark, folder))
+
+
+def balance_snapshot_repair(spark: SparkSession, folder: str, table_root: str | None = None) -> DataFrame:
+    """Writes the balance rows with late imports brought back into their snapshot."""
+    return publish(P.repaired_snapshots(_tables(spark, folder)), table_root or work_dir(spark, "repaired-balances"))
+
+
+def mapping_proposals(spark: SparkSession, folder: str, at=None) -> DataFrame:
+    """Report lines proposed for unmapped accounts at ``at`` (default: the latest mapping version's date)."""
+    t = _tables(spark, folder)
+    return P.mapping_proposals(t, t.trial_balance_map_entries.agg(F.max("CreateDate")).first()[0] if at is None else at)

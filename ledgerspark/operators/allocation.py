@@ -78,12 +78,25 @@ def position_salt(columns: list[str], buckets: Column) -> Column:
     return F.pmod(F.xxhash64(*columns), buckets)
 
 
+def dealt_positions(positions: DataFrame, hot: DataFrame) -> DataFrame:
+    """Positions with their bucket ``_salt``; only those of hot statements are spread.
+
+    A bulk payment often repeats one position, so equal rows are counted first and dealt
+    by their number as well: they spread like different ones, and none moves in a rerun.
+    """
+    rest = positions.join(hot, on=ID, how="left_anti").withColumn("_salt", F.lit(0).cast("bigint"))
+    spread = (positions.join(hot, on=ID, how="inner").groupBy(*positions.columns, "_buckets").agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_nth", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_n"))))
+              .withColumn("_salt", position_salt([*positions.columns, "_nth"], F.col("_buckets"))))
+    return rest.unionByName(spread.select(*positions.columns, "_salt"))
+
+
 def salted_position_join(statement_side: DataFrame, positions: DataFrame, totals: DataFrame,
                          how: str = "inner", bucket_rows: int = HOT_POSITIONS) -> DataFrame:
     """Joins statement-level rows with position rows on the statement id.
 
     Positions of a hot statement are dealt over buckets of about
-    ``bucket_rows`` by a hash of their values, and that statement's rows on
+    ``bucket_rows`` by a hash (see :func:`dealt_positions`), and that statement's rows on
     the other side are replicated once per bucket; all other statements keep
     bucket 0.  The join on (id, bucket) therefore splits a statement holding a
     large share of all positions over many tasks while leaving the rest
@@ -94,9 +107,8 @@ def salted_position_join(statement_side: DataFrame, positions: DataFrame, totals
     position finds its bucket among the replicated statement rows).
     """
     hot = F.broadcast(hot_statements(totals, bucket_rows))
-    salt = F.coalesce(position_salt(positions.columns, F.col("_buckets")), F.lit(0).cast("bigint"))
     replicas = F.sequence(F.lit(0).cast("bigint"), F.coalesce(F.col("_buckets"), F.lit(1)) - 1)
-    pos = positions.join(hot, on=ID, how="left").withColumn("_salt", salt).drop("_buckets")
+    pos = dealt_positions(positions, hot)
     side = (statement_side.join(hot, on=ID, how="left")
             .withColumn("_salt", F.explode(replicas)).drop("_buckets"))
     if how == "left":

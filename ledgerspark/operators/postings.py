@@ -31,7 +31,7 @@ from ledgerspark.functions.text import (concat_text, is_blank, left, text_in, te
                                         text_length)
 from ledgerspark.operators.allocation import (ID, document_totals, salted_position_join,
                                               with_share)
-from ledgerspark.operators.joins import MAX_BROADCAST_ROWS, has_at_most
+from ledgerspark.operators.joins import MAX_BROADCAST_ROWS
 
 c = F.col
 
@@ -144,16 +144,20 @@ def lookup_codes(pairs: DataFrame, codes: DataFrame, broadcast: bool | None = No
     """Left-joins the twelve code lists, each found by (Dimension, Id).
 
     Each list is filtered to its dimension before the join, so a broadcast
-    ships only that list.  Lists are broadcast when ``ledger_codes`` as a whole
-    has at most ``MAX_BROADCAST_ROWS`` rows (one bounded count); otherwise the
-    joins are shuffle joins on the code id.
+    ships only that list.  A list is broadcast when it has at most
+    ``MAX_BROADCAST_ROWS`` rows (all are counted in one aggregation); a longer one
+    is joined by a shuffle on the code id, without changing the joins of the others.
     """
+    names = [dimension for dimension, _, _ in CODE_LOOKUPS]
     if broadcast is None:
-        broadcast = has_at_most(codes, MAX_BROADCAST_ROWS)
+        counts = codes.filter(c("Dimension").isin(names)).groupBy("Dimension").count().collect()
+        long = {r["Dimension"] for r in counts if r["count"] > MAX_BROADCAST_ROWS}
+    else:
+        long = set() if broadcast else set(names)
     out = pairs
     for dimension, fk, columns in CODE_LOOKUPS:
         lst = code_list(codes, dimension, columns)
-        if broadcast:
+        if dimension not in long:
             lst = F.broadcast(lst)
         key = f"_code_{dimension}"
         out = out.join(lst, out[fk] == lst[key], "left").drop(key)

@@ -9,14 +9,14 @@ sketches, so no group is ever gathered into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerspark.functions.amounts import MONEY, prorate
 from ledgerspark.functions.text import fold, text_is
 from ledgerspark.operators.allocation import ID, document_totals, salted_position_join
-from ledgerspark.operators.postings import BUSINESS
+from ledgerspark.operators.postings import BUSINESS, POSTING_COLUMN_NAMES
 
 c = F.col
 TOTAL = T.DecimalType(28, 2)
@@ -204,3 +204,38 @@ def deferred_cost_schedule(routed: DataFrame) -> DataFrame:
     return (routed.filter((c("Route") == "deferred") & text_is(c("ExpenditureType"), BUSINESS))
             .groupBy("DeferredAccount", "CostAccount", F.date_format("ExpenseDate", "yyyy-MM").alias("Month"))
             .agg(F.sum("Net").cast("decimal(28,2)").alias("Amount"), F.count(F.lit(1)).alias("Rows")))
+
+
+def ledger_account_statement(postings: DataFrame) -> DataFrame:
+    """What was booked on each ledger account per bank statement, with the running balance.
+
+    One account may hold a large part of all postings, so its balance is not summed in one
+    window: days are totalled first, a window over an account's days gives the balance each
+    day begins with, and another runs within the day.
+    """
+    side = lambda name: F.sum(F.when(c("OpisAnalitycznyWymiar") == name, F.coalesce(c("OpisAnalitycznyKwota"), F.lit(0)))
+                              .otherwise(0)).cast(TOTAL)
+    rows = (postings.groupBy(c("OpisAnalitycznySymbol").alias("Account"), ID)
+            .agg(F.min("DataEwidencji").alias("Date"), side("wn").alias("Debit"), side("ma").alias("Credit"))
+            .withColumn("_day", F.to_date("Date")))
+    change = F.sum(c("Debit") - c("Credit"))
+    days = rows.groupBy("Account", "_day").agg(change.alias("_change"))
+    before = Window.partitionBy("Account").orderBy(c("_day").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    opening = days.select(c("Account").alias("_account"), c("_day").alias("_on"), F.coalesce(F.sum("_change").over(before), F.lit(0)).alias("_opening"))
+    within = (Window.partitionBy("Account", "_day").orderBy(c("Date").asc_nulls_last(), ID)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (rows.join(opening, c("Account").eqNullSafe(c("_account")) & c("_day").eqNullSafe(c("_on")))
+            .select("Account", ID, "Date", "Debit", "Credit", (c("_opening") + change.over(within)).cast("decimal(38,2)").alias("Balance")))
+
+
+def posting_corrections(imported: DataFrame, current: DataFrame) -> DataFrame:
+    """The fewest rows to ``withdraw`` from what was imported, and to ``add``, to arrive at the current postings.
+
+    Equal rows are counted on both sides, so a repeated row is corrected by its surplus
+    only; grouping by all columns spreads any statement evenly.
+    """
+    signed = (imported.select(*POSTING_COLUMN_NAMES, F.lit(-1).alias("_n"))
+              .unionByName(current.select(*POSTING_COLUMN_NAMES, F.lit(1).alias("_n"))))
+    surplus = signed.groupBy(*POSTING_COLUMN_NAMES).agg(F.sum("_n").alias("_n")).filter(c("_n") != 0)
+    return (surplus.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.abs("_n"))))
+            .select(F.when(c("_n") < 0, F.lit("withdraw")).otherwise(F.lit("add")).alias("Change"), *POSTING_COLUMN_NAMES))

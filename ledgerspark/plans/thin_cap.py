@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions import paths
+from ledgerspark.functions.text import fold
 from ledgerspark.operators import report_tree as RT
 from ledgerspark.operators import trial_balance as TB
 from ledgerspark.operators.joins import broadcast_if_small
@@ -296,3 +297,51 @@ def mapping_changes_between(versions: DataFrame, first, second) -> DataFrame:
     return (a.alias("a").join(b.alias("b"), F.expr("a.AccountId <=> b.AccountId"), "full")
             .filter(~c("IdAtS1").eqNullSafe(c("IdAtS2")))
             .select(F.coalesce("a.AccountId", "b.AccountId").alias("AccountId"), "IdAtS1", "MapEntryIdAtS1", "IdAtS2", "MapEntryIdAtS2"))
+
+
+def repaired_snapshots(tables: LedgerTables, gap: str = "1 minute") -> DataFrame:
+    """Balance rows with the snapshot they belong to: rows imported soon after others join theirs.
+
+    A tenant's stamp at most ``gap`` after the one before it continues that one's snapshot,
+    which is named after its earliest stamp.  Of an account's rows in one snapshot those of
+    its latest stamp stay, as a new import replaces the old.
+    """
+    owners = tables.accounts.select(c("Id").alias("AccountId"), "TenantId")
+    rows = tables.trial_balance_amounts.join(owners, on="AccountId", how="inner").filter(valid_snapshot())
+    along = Window.partitionBy("TenantId").orderBy("CreateDate")
+    goes_on = c("CreateDate") <= F.lag("CreateDate").over(along) + F.expr(f"interval {gap}")
+    snapshots = (rows.select(*KEYS).distinct()
+                 .withColumn("_start", F.when(~F.coalesce(goes_on, F.lit(False)), c("CreateDate")))
+                 .select(*KEYS, F.max("_start").over(along).alias("SnapshotDate")))
+    dated = rows.join(snapshots, on=KEYS, how="inner")
+    latest = dated.groupBy("SnapshotDate", "AccountId").agg(F.max("CreateDate").alias("CreateDate"))
+    return (dated.join(latest, on=["SnapshotDate", "AccountId", "CreateDate"], how="left_semi")
+            .select("TenantId", "SnapshotDate", "AccountId", "EnovaAmountId", c("CreateDate").alias("ImportDate")))
+
+
+def mapping_proposals(tables: LedgerTables, at) -> DataFrame:
+    """Report lines for accounts without a mapping, as other tenants map accounts of the same symbol.
+
+    Tenants are counted once per symbol and line, and a tenant's own mappings are taken off
+    again, so accounts never meet each other in pairs.
+    """
+    leaves = (TB.leaf_accounts(TB.tenant_accounts(tables.accounts)).filter(c("TenantId").isNotNull())
+              .select("TenantId", c("Id").alias("AccountId"), "Symbol", fold(c("Symbol")).alias("_symbol")))
+    versions = TB.mapping_as_of(tables.trial_balance_map_entries, at).select("AccountId", "MapEntryId")
+    mapped = (leaves.join(versions, on="AccountId", how="inner").join(TB.mapping_elements(tables.map_entries), on="MapEntryId", how="inner")
+              .filter(c("Strona").isNotNull() & c("TreeNodeId").isNotNull()))
+    line = ["_symbol", "Strona", "TreeNodeId"]
+    by_tenant = mapped.filter(c("_symbol").isNotNull()).select(*line, "TenantId").distinct()
+    everywhere = by_tenant.groupBy(*line).agg(F.count(F.lit(1)).alias("_all"))
+    proposed = (leaves.join(mapped.select("AccountId").distinct(), on="AccountId", how="left_anti")
+                .join(everywhere, on="_symbol", how="left")
+                .join(by_tenant.withColumn("_own", F.lit(1)), on=[*line, "TenantId"], how="left")
+                .withColumn("Tenants", F.coalesce(c("_all"), F.lit(0)) - F.coalesce(c("_own"), F.lit(0))))
+    found = F.max("Tenants").over(Window.partitionBy("AccountId")) > 0
+    order = Window.partitionBy("AccountId", "Strona").orderBy(c("Tenants").desc())
+    some = (proposed.filter(c("Tenants") > 0)
+            .select("TenantId", "AccountId", "Symbol", "Strona", "TreeNodeId", "Tenants", F.rank().over(order).alias("Rank")))
+    none = (proposed.withColumn("_found", found).filter(~c("_found")).select("TenantId", "AccountId", "Symbol").distinct()
+            .select("*", F.lit(None).cast("string").alias("Strona"), F.lit(None).cast("int").alias("TreeNodeId"),
+                    F.lit(0).cast("bigint").alias("Tenants"), F.lit(None).cast("int").alias("Rank")))
+    return some.unionByName(none)

@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.text import fold
 from ledgerspark.jobs import bank
-from ledgerspark.operators.postings import POSTING_COLUMN_NAMES
+from ledgerspark.operators.allocation import ID, dealt_positions
+from ledgerspark.operators.postings import POSTING_COLUMN_NAMES, POSTING_SCHEMA
 from ledgerspark.operators.settlements import distinct_items, explode_json_records
 from ledgerspark.plans import bank_reports as R
 from ledgerspark.plans.bank_postings import posting_rows
 from ledgerspark.plans.posting_files import read_posting_files, write_posting_files
 from ledgerspark.plans.posting_run import post_with_quarantine
 from ledgerspark.plans.settlements import IDENTITY, settlement_item_history
-from ledgerspark.plans.thin_cap import ThinCapRun, all_snapshots, latest_snapshots, position_values, thin_cap_restatement
+from ledgerspark.plans.thin_cap import (ThinCapRun, all_snapshots, latest_snapshots, mapping_proposals, position_values,
+                                        repaired_snapshots, thin_cap_restatement)
 from ledgerspark.sources.partitioned import PartitionedTable
 from ledgerspark.sources.tables import LedgerTables
 from ledgerspark.sources.versioned import VersionedTable
@@ -170,3 +172,59 @@ def test_latest_snapshot_of_each_tenant(spark):
     t = ledger(spark, accounts=[{"Id": i, "TenantId": i} for i in (1, 2, 3)],
                trial_balance_amounts=[{"AccountId": i, "CreateDate": day(d)} for i, d in ((1, 1), (1, 5), (1, 9), (2, 4), (3, 6))])
     assert sorted(map(tuple, latest_snapshots(t, day(5)).collect())) == [(1, day(5)), (2, day(4))]
+
+
+def test_late_imports_return_to_their_snapshot(spark):
+    at = lambda minute, second=0: dt.datetime(2024, 1, 1, 0, minute, second)
+    amounts = [(1, 10, at(0)), (1, 11, at(0, 40)), (2, 20, at(0)), (2, 20, at(0)), (3, 30, at(1, 40)), (1, 12, at(2, 41)), (4, 40, at(0, 59)),
+               (9, 90, at(0)), (5, 50, at(0)), (1, 13, None)]
+    t = ledger(spark, accounts=[{"Id": i, "TenantId": 1} for i in (1, 2, 3)] + [{"Id": 4, "TenantId": 2}, {"Id": 5}],
+               trial_balance_amounts=[{"AccountId": a, "EnovaAmountId": e, "CreateDate": d} for a, e, d in amounts])
+    got = sorted(map(tuple, repaired_snapshots(t).collect()))
+    assert got == sorted([(1, at(0), 1, 11, at(0, 40)), (1, at(0), 2, 20, at(0)), (1, at(0), 2, 20, at(0)), (1, at(0), 3, 30, at(1, 40)),
+                          (1, at(2, 41), 1, 12, at(2, 41)), (2, at(0, 59), 4, 40, at(0, 59))])
+
+
+def test_unmapped_accounts_get_proposals(spark):
+    line = lambda node: json.dumps([{"ReportId": 22, "Name": "TreeNodeDebitId", "Value": node}])
+    accounts = [(1, 1, "751-1"), (2, 2, "751-1 "), (3, 3, "751-1"), (4, 4, "751-1"), (5, 1, "751-1"), (6, 1, "900"), (7, 2, None), (8, None, "751-1")]
+    t = ledger(spark, accounts=[{"Id": i, "TenantId": tenant, "Symbol": s, "Type": "Wynikowe", "Node": f"/{i}/"} for i, tenant, s in accounts],
+               map_entries=[{"Id": 1, "Data": line(301)}, {"Id": 2, "Data": line(302)}],
+               trial_balance_map_entries=[{"Id": i, "AccountId": a, "MapEntryId": m, "CreateDate": day(1)} for i, a, m in ((1, 2, 1), (2, 3, 1), (3, 4, 2), (4, 5, 2), (5, 8, 2))])
+    got = sorted(map(tuple, mapping_proposals(t, day(2)).collect()), key=str)
+    # account 1 has peers at tenants 2, 3 and 4; account 5 is its own tenant's
+    assert got == sorted([(1, 1, "751-1", "Wn", 301, 2, 1), (1, 1, "751-1", "Wn", 302, 1, 2), (1, 6, "900", None, None, 0, None), (2, 7, None, None, None, 0, None)], key=str)
+
+
+def test_account_statement_runs_through_all_days(spark, tables):
+    row = lambda i, account, side, amount, date: {"BankStatementDetailId": i, "OpisAnalitycznySymbol": account, "OpisAnalitycznyWymiar": side,
+                                                  "OpisAnalitycznyKwota": amount, "DataEwidencji": date}
+    rng = random.Random(3)
+    dates = {i: rng.choice([None, day(1), day(1) + dt.timedelta(hours=5), day(2), day(9)]) for i in range(40)}
+    rows = [row(i, rng.choice(["a", "b", None]), rng.choice(["wn", "ma"]), rng.choice([None, D(1), D("2.50")]), dates[i]) for i in list(range(40)) * 3]
+    df = spark.createDataFrame([tuple(r.get(f) for f in POSTING_COLUMN_NAMES) for r in rows], POSTING_SCHEMA)
+    expected = []
+    for account in ("a", "b", None):
+        balance = D(0)
+        own = [r for r in rows if r["OpisAnalitycznySymbol"] == account]
+        for i in sorted({r["BankStatementDetailId"] for r in own}, key=lambda i: (dates[i] is None, dates[i] or day(1), i)):
+            debit, credit = (sum((r["OpisAnalitycznyKwota"] or D(0) for r in own if r["BankStatementDetailId"] == i and r["OpisAnalitycznyWymiar"] == s), D(0)) for s in ("wn", "ma"))
+            balance += debit - credit
+            expected.append((account, i, dates[i], debit, credit, balance))
+    assert sorted(map(tuple, R.ledger_account_statement(df).collect()), key=str) == sorted(((*r[:3], *(x.quantize(D("0.01")) for x in r[3:])) for r in expected), key=str)
+
+
+def test_corrections_turn_the_import_into_the_current_rows(spark, tables):
+    now = good_rows(tables)
+    early = spark.createDataFrame([r for r in now.collect() if r["BankStatementDetailId"] != 1] * 2, now.schema)
+    changes = R.posting_corrections(early, now)
+    counts = {(r["BankStatementDetailId"], r["Change"]): r["count"] for r in changes.groupBy("BankStatementDetailId", "Change").count().collect()}
+    assert counts == {(1, "add"): 2, (4, "withdraw"): 1, (5, "withdraw"): 2, (6, "withdraw"): 1, (7, "withdraw"): 1}
+    assert R.posting_corrections(now, now).count() == 0
+
+
+def test_equal_positions_of_a_bulk_payment_are_spread(spark):
+    positions = spark.createDataFrame([(1, 5)] * 1000 + [(2, 5)], f"{ID} long, PositionAmount int")
+    dealt = dealt_positions(positions, spark.createDataFrame([(1, 4)], f"{ID} long, _buckets long")).groupBy(ID, "_salt").count().collect()
+    assert sum(r["count"] for r in dealt) == 1001
+    assert len(dealt) == 5 and max(r["count"] for r in dealt) < 350

@@ -81,8 +81,13 @@ def test_salted_join_spreads_hot_statements_without_changing_rows(spark, sf001):
     assert left.count() == dc.count()
     # the hot statement's rows are spread over several partitions of the join
     hot_id = totals.orderBy(F.desc("Positions")).first()["BankStatementDetailId"]
-    parts = (salted.filter(F.col("BankStatementDetailId") == hot_id)
-             .select(F.spark_partition_id().alias("p")).distinct().count())
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")  # partitions as small as these would be put into one
+    try:
+        parts = (salted_position_join(side, dc, totals, bucket_rows=100).filter(F.col("BankStatementDetailId") == hot_id)
+                 .select(F.spark_partition_id().alias("p")).distinct().count())
+    finally:
+        spark.conf.set(coalesce, "true")
     assert parts > 1
 
 
