@@ -4,18 +4,19 @@ A rule is a host with a path, such as ``example.net/en/``; it fits the host and
 subdomains where the url's path begins with the rule's, and the longest rule wins.
 
 Urls that no rule decides are judged by logistic regression on hashed character n-grams
-of host and path.  It learns from a small table of labelled urls.  Where none is at hand,
-``labelled_by_rules`` takes one from the pages themselves: urls that the rules decide,
-which carries the intent of the rules over to similar hosts and paths.
+of host and path.  It learns from a small table of labelled urls: the one given, or
+``labelled_urls.txt`` beside this module, whose urls are made up after common kinds of
+spam and of ordinary pages.
 
 Odd input: a null url, or one without ``://``, has an empty host and path, fits no rule
-and gets the verdict of the model's intercept; repeated rows are judged alike; without
-labelled urls the model allows everything.
+and gets the verdict of the model's intercept; repeated rows are judged alike; an
+empty table of labelled urls allows everything.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -95,11 +96,17 @@ def fit(hosts: pa.Array, paths: pa.Array, blocked: np.ndarray, steps: int = 150,
     return model
 
 
-def labelled_by_rules(urls: DataFrame, rules: dict[str, str], most: int = MOST_LABELLED) -> DataFrame:
-    """At most ``most`` distinct urls (host, path, verdict) that the rules decide, chosen by a hash."""
-    verdict = F.create_map(*(F.lit(x) for pair in rules.items() for x in pair))[F.col("rule")]
-    return (urls.where(F.col("rule").isNotNull()).select("host", "path", verdict.alias("verdict")).distinct()
-            .orderBy(F.xxhash64("host", "path"), "host", "path").limit(most))
+def labelled_urls() -> pa.Table:
+    """``host``, ``path`` and ``verdict`` of the urls beside this module."""
+    lines = (Path(__file__).parent / "labelled_urls.txt").read_text(encoding="utf-8").split("\n")
+    rows = [line.split(" ") for line in lines if line]
+    return pa.table({name: [row[i] for row in rows] for i, name in enumerate(["verdict", "host", "path"])})
+
+
+def learn(table: pa.Table) -> Model:
+    """A model from labelled urls."""
+    blocked = np.array([v == "block" for v in table["verdict"].to_pylist()], float)
+    return fit(table["host"].combine_chunks(), table["path"].combine_chunks(), blocked)
 
 
 def judge(pages: DataFrame, rules: dict[str, str], labelled: DataFrame | None = None) -> DataFrame:
@@ -107,8 +114,10 @@ def judge(pages: DataFrame, rules: dict[str, str], labelled: DataFrame | None =
     host, path = host_and_path(F.col("url"))
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
     urls = urls.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
-    table = (labelled if labelled is not None else labelled_by_rules(urls, rules)).select("host", "path", "verdict").toArrow()
-    model = fit(table["host"].combine_chunks(), table["path"].combine_chunks(), np.array([v == "block" for v in table["verdict"].to_pylist()], float))
+    if labelled is None:
+        model = learn(labelled_urls())
+    else:  # a bounded part, chosen by a hash
+        model = learn(labelled.select("host", "path", "verdict").distinct().orderBy(F.xxhash64("host", "path"), "host", "path").limit(MOST_LABELLED).toArrow())
 
     def run(batches):
         for batch in batches:

@@ -1,6 +1,9 @@
 """Url rules by hand, and the learnt verdict on urls it has not seen."""
 
-from ledgerspark.llm.urls import DEFAULT_RULES, judge
+import numpy as np
+import pyarrow as pa
+
+from ledgerspark.llm.urls import DEFAULT_RULES, judge, labelled_urls, learn
 
 
 def test_rules_and_parts(spark):
@@ -27,3 +30,15 @@ def test_learns_from_a_labelled_table(spark):
     pages = spark.createDataFrame([(1, "http://my-casino.test/x"), (2, "http://old-school.test/x")], "page_id long, url string")
     got = judge(pages, {}, spark.createDataFrame(known, "host string, path string, verdict string"))
     assert {r.page_id: r.verdict for r in got.collect()} == {1: "block", 2: "allow"}
+
+
+def test_held_out_urls_are_judged_better_than_by_allowing_all():
+    table = labelled_urls()
+    right = allowed = 0
+    for part in range(4):
+        held = np.arange(table.num_rows) % 4 == part
+        model, rest = learn(table.filter(pa.array(~held))), table.filter(pa.array(held))
+        blocked = np.array([v == "block" for v in rest["verdict"].to_pylist()])
+        right += ((model.chance(rest["host"].combine_chunks(), rest["path"].combine_chunks()) > 0.5) == blocked).sum()
+        allowed += (~blocked).sum()
+    assert right >= 0.85 * table.num_rows > 1.5 * allowed
