@@ -22,7 +22,7 @@ import os
 import re
 import zlib
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -74,8 +74,8 @@ def patient_encoder(vocabulary: str) -> tokenizers.Tokenizer:
     return tokenizers.Tokenizer.from_str(vocabulary)
 
 
-def encode(vocabulary: str, text: str) -> np.ndarray:
-    """Token ids of a text and the end token."""
+def text_encoder(vocabulary: str) -> Callable[[str], np.ndarray]:
+    """A function from a text to its token ids and the end token; to be made once for many texts."""
     fast = encoder(vocabulary)[0]
 
     def ids(part: str) -> np.ndarray:
@@ -84,11 +84,14 @@ def encode(vocabulary: str, text: str) -> np.ndarray:
         except ValueError:  # hundreds of thousands of spaces or line breaks in a row are beyond its pattern
             return np.array(patient_encoder(vocabulary).encode(part, add_special_tokens=False).ids, np.uint32)
 
-    parts, at = [], 0
-    while len(text) - at > MOST_CHARACTERS and (cut := _LONE_SPACE.search(text, at + MOST_CHARACTERS)):
-        parts.append(ids(text[at:cut.start()]))
-        at = cut.start()
-    return np.concatenate([*parts, ids(text[at:]), [END]]).astype("<u4")
+    def encode(text: str) -> np.ndarray:
+        parts, at = [], 0
+        while len(text) - at > MOST_CHARACTERS and (cut := _LONE_SPACE.search(text, at + MOST_CHARACTERS)):
+            parts.append(ids(text[at:cut.start()]))
+            at = cut.start()
+        return np.concatenate([*parts, ids(text[at:]), [END]]).astype("<u4")
+
+    return encode
 
 
 def padding(length: int) -> int:
@@ -178,8 +181,8 @@ def pack_documents(documents: DataFrame, vocabulary: str) -> DataFrame:
     sent = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches):
-        _, ends = encoder(sent.value)
-        texts = ((i, encode(sent.value, t or "")) for batch in batches for part in slices(batch, "text")
+        encode, ends = text_encoder(sent.value), encoder(sent.value)[1]
+        texts = ((i, encode(t or "")) for batch in batches for part in slices(batch, "text")
                  for i, t in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()))
         for rows in pack(texts, ends, TaskContext.get().partitionId() << 36):
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), COLUMNS.values())] if rows else

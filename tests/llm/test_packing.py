@@ -9,7 +9,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from ledgerspark.llm import packing
-from ledgerspark.llm.packing import LENGTH, choose_cuts, default_vocabulary, encode, pack_documents, padding
+from ledgerspark.llm.packing import LENGTH, choose_cuts, default_vocabulary, pack_documents, padding, text_encoder
 
 
 def test_round_trip(spark):
@@ -68,4 +68,4 @@ def test_very_long_runs_of_blanks_are_encoded():
     vocabulary = default_vocabulary()
     tokenizer = Tokenizer.from_str(vocabulary)
     for text in (" " * 1_000_000, "a" + " \n" * 400_000 + "b"):
-        assert encode(vocabulary, text).tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+        assert text_encoder(vocabulary)(text).tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
