@@ -12,11 +12,14 @@ and are never broadcast:
 
 1. texts are worked on in *blocks* of about 8 MB; a block sends each of its distinct
    words and pairs once, as packed hashes with their counts, to the bucket they hash to;
-2. buckets add up the counts and answer each block with the totals;
+2. buckets add up the counts and answer each block with the totals; from a size of 32 GB
+   on, *relays* stand between blocks and buckets, each merging what about 4096 blocks
+   say of a range of hashes, so the rows exchanged grow in proportion to the corpus;
 3. blocks meet their answers, and every token gets its counts; this table is written to
    the shared folder, and both learning the weights and scoring read it.
 
-Words are told apart by 64-bit hashes, pairs by 32 bits more than their bucket has.
+Words are told apart by 64-bit hashes, pairs by 32 bits more than their bucket has, or by
+64 bits where there are relays.
 
 ``documents`` must give the same rows in the same partitions when read again, as a
 table's files do; otherwise the job fails rather than mixing up counts.
@@ -39,6 +42,8 @@ from ledgerspark.llm.folds import fold
 from ledgerspark.llm.words import MULTIPLIER, SPACES, U64, mix, slices, utf8, word_hashes
 
 BLOCK_BYTES = 8 << 20
+#: A block or relay sends to at most two to the power of this many buckets.
+FAN_BITS = 12
 END, START = U64(1), U64(2)
 #: Groups of contexts by the bit length of their count.
 GROUPS = 64
@@ -93,39 +98,112 @@ def _unpacked(cell: bytes) -> np.ndarray:
     return np.frombuffer(pa.decompress(cell[8:], size * 8, "zstd", asbytes=True), np.int64)
 
 
-def _ask(bits: int):
-    """Requests of each block to each bucket: hashes (words 8 bytes, pairs 4) and the block's own training counts."""
+@dataclass(frozen=True)
+class Route:
+    """The way of counts from blocks to two to the power of ``bits`` buckets, numbered by the first bits of a hash.
+
+    Blocks deal by the first ``fan`` bits, relays by the rest.
+    """
+
+    bits: int
+    fan: int
+
+    @property
+    def relays(self) -> int:
+        """Relays for each range of hashes that blocks tell apart."""
+        return 1 << (self.bits - self.fan)
+
+    def kinds(self) -> list[tuple[str, type, type]]:
+        """Types of sent hashes and counts: pairs may leave out the bits that their bucket has, if blocks send straight to it."""
+        short = np.uint32 if self.relays == 1 else U64
+        return [("word", U64, short), ("pair", short, short)]
+
+    def deal(self, keys: np.ndarray, counts: np.ndarray, kind: type, count_kind: type, buckets: np.ndarray, bits: int) -> list[pa.Array]:
+        """Sorted hashes and their counts as one cell for each of ``buckets``, which are consecutive."""
+        cuts = np.searchsorted(keys >> U64(64 - bits) if bits else keys * U64(0), np.append(buckets, buckets[-1] + 1).astype(U64))
+        sent = keys if kind is U64 else (keys >> U64(32 - bits)).astype(np.uint32)
+        return [pa.array([x[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()) for x in (sent, counts.astype(count_kind))]
+
+
+_ASKED = ["block", "bucket", "words", "word_counts", "pairs", "pair_counts"]
+_ASKED_TYPES = "block long, bucket long, words binary, word_counts binary, pairs binary, pair_counts binary"
+_ANSWER_TYPES = "block long, bucket long, words binary, pairs binary, tokens long, distinct long"
+
+
+def _ask(route: Route):
+    """Requests of each block to each range of hashes: its distinct hashes and its own training counts."""
     def run(batches):
         for block, parts in _blocks(batches):
             t = tokens([p.column("text") for p in parts])
             train = np.concatenate([p.column("train").to_numpy(zero_copy_only=False) for p in parts])
-            weight = np.repeat(train, np.diff(t.bounds))
-            columns = [pa.array(np.full(1 << bits, block)), pa.array(np.arange(1 << bits))]
-            for keys, at, kind in ((t.words, t.word_at, U64), (t.pairs, t.pair_at, np.uint32)):
-                counts = np.bincount(at, weight, len(keys)).astype(np.uint32)
-                cuts = np.searchsorted(keys >> U64(64 - bits) if bits else keys * U64(0), np.arange((1 << bits) + 1))
-                sent = keys if kind is U64 else (keys >> U64(32 - bits)).astype(np.uint32)
-                columns += [pa.array([x[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()) for x in (sent, counts)]
-            yield pa.RecordBatch.from_arrays(columns, ["block", "bucket", "words", "word_counts", "pairs", "pair_counts"])
+            weight, buckets = np.repeat(train, np.diff(t.bounds)), np.arange(1 << route.fan)
+            columns = [pa.array(np.full(len(buckets), block)), pa.array(buckets)]
+            for (_, kind, count_kind), keys, at in zip(route.kinds(), (t.words, t.pairs), (t.word_at, t.pair_at)):
+                columns += route.deal(keys, np.bincount(at, weight, len(keys)), kind, count_kind, buckets, route.fan)
+            yield pa.RecordBatch.from_arrays(columns, _ASKED)
+
+    return run
+
+
+def _merged(table: pa.Table, name: str, kind: type, count_kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct hashes of all requests with their summed counts; where each sent hash is among them, and each request's cuts."""
+    cells = table[f"{name}s"].to_pylist()
+    counts = np.frombuffer(b"".join(table[f"{name}_counts"].to_pylist()), count_kind)
+    distinct, at = np.unique(np.frombuffer(b"".join(cells), kind), return_inverse=True)
+    return distinct, np.bincount(at, counts, len(distinct)).astype(np.int64), at, np.cumsum([0, *(len(c) // kind().itemsize for c in cells)])
+
+
+def _answer(route: Route):
+    """Totals of one bucket, for each request in the order it asked; the first row also has the bucket's sums."""
+    def run(table: pa.Table) -> pa.Table:
+        out = {"block": table["block"].combine_chunks(), "bucket": table["bucket"].combine_chunks()}
+        sums = np.zeros((2, table.num_rows), np.int64)
+        for name, *kinds in route.kinds():
+            _, total, at, cuts = _merged(table, name, *kinds)
+            out[f"{name}s"] = pa.array([_packed(total[at[a:b]]) for a, b in zip(cuts, cuts[1:])], pa.binary())
+            if name == "word":
+                sums[:, 0] = total.sum(), (total > 0).sum()
+        return pa.table({**out, "tokens": sums[0], "distinct": sums[1]})
+
+    return run
+
+
+def _relay(route: Route):
+    """The merged requests of one relay to its buckets, under the relay's own number."""
+    def run(table: pa.Table) -> pa.Table:
+        buckets = table["bucket"][0].as_py() * route.relays + np.arange(route.relays)
+        columns = [pa.array(np.full(len(buckets), table["relay"][0].as_py())), pa.array(buckets)]
+        for name, *kinds in route.kinds():
+            keys, total, _, _ = _merged(table, name, *kinds)
+            columns += route.deal(keys, total, *kinds, buckets, route.bits)
+        return pa.table(columns, names=_ASKED)
+
+    return run
+
+
+def _pass_on(route: Route):
+    """A relay's answers, dealt to the blocks that asked it."""
+    def run(table: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("bucket")
+        out = {"block": table["block"].combine_chunks(), "bucket": table["bucket"].combine_chunks()}
+        for name, *kinds in route.kinds():
+            _, _, at, cuts = _merged(table, name, *kinds)
+            total = np.concatenate(list(map(_unpacked, answers[f"{name}s"].to_pylist())))
+            out[f"{name}s"] = pa.array([_packed(total[at[a:b]]) for a, b in zip(cuts, cuts[1:])], pa.binary())
+        sums = [np.append(answers[c].to_numpy().sum(), np.zeros(table.num_rows - 1, np.int64)) for c in ("tokens", "distinct")]
+        return pa.table({**out, "tokens": sums[0], "distinct": sums[1]})
 
     return run
 
 
-def _answer(table: pa.Table) -> pa.Table:
-    """Totals of one bucket, for each block in the order it asked; the first row also has the bucket's sums."""
-    out = {"block": table["block"].combine_chunks(), "bucket": table["bucket"].combine_chunks()}
-    sums = np.zeros((2, table.num_rows), np.int64)
-    for name, kind in (("word", U64), ("pair", np.uint32)):
-        cells = table[f"{name}s"].to_pylist()
-        keys = np.frombuffer(b"".join(cells), kind)
-        counts = np.frombuffer(b"".join(table[f"{name}_counts"].to_pylist()), np.uint32)
-        distinct, at = np.unique(keys, return_inverse=True)
-        total = np.bincount(at, counts, len(distinct)).astype(np.int64)
-        cuts = np.cumsum([0, *(len(c) // keys.itemsize for c in cells)])
-        out[f"{name}s"] = pa.array([_packed(total[at[a:b]]) for a, b in zip(cuts, cuts[1:])], pa.binary())
-        if name == "word":
-            sums[:, 0] = total.sum(), (total > 0).sum()
-    return pa.table({**out, "tokens": sums[0], "distinct": sums[1]})
+def _totals(asked: DataFrame, route: Route) -> DataFrame:
+    """Answers to the requests of all blocks."""
+    if route.relays == 1:
+        return asked.groupBy("bucket").applyInArrow(_answer(route), _ANSWER_TYPES).checkpoint()
+    asked = asked.withColumn("relay", F.col("bucket") * route.relays + F.pmod(F.xxhash64("block"), F.lit(route.relays))).checkpoint()
+    merged = asked.groupBy("relay").applyInArrow(_relay(route), _ASKED_TYPES)
+    answers = merged.groupBy("bucket").applyInArrow(_answer(route), _ANSWER_TYPES)
+    return asked.groupBy("relay").cogroup(answers.groupBy("block")).applyInArrow(_pass_on(route), _ANSWER_TYPES).checkpoint()
 
 
 def _number(batches):
@@ -154,9 +232,9 @@ def token_counts(documents: DataFrame) -> tuple[DataFrame, int, int]:
     ``documents`` has ``doc_id``, ``text`` and ``train`` (whether to learn from the row).
     """
     size = documents.agg(F.sum(F.octet_length("text")).alias("n")).first()["n"] or 0
-    bits = min(24, (size // BLOCK_BYTES).bit_length())
-    asked = documents.mapInArrow(_ask(bits), "block long, bucket long, words binary, word_counts binary, pairs binary, pair_counts binary")
-    answers = asked.groupBy("bucket").applyInArrow(_answer, "block long, bucket long, words binary, pairs binary, tokens long, distinct long").checkpoint()
+    bits = min(2 * FAN_BITS, (size // BLOCK_BYTES).bit_length())
+    route = Route(bits, min(bits, FAN_BITS))
+    answers = _totals(documents.mapInArrow(_ask(route), _ASKED_TYPES), route)
     sums = answers.agg(F.sum("tokens").alias("n"), F.sum("distinct").alias("v")).first()
     numbered = documents.mapInArrow(_number, "block long, place long, doc_id long, text string, train boolean")
     counts = numbered.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
