@@ -3,12 +3,14 @@
 Each vector is turned by a random rotation and kept as the signs of its coordinates, one
 bit each, with two scalars: its length and how well the signs align with it.  From bits
 alone the inner product of a query and a vector can be estimated without bias, with a
-known spread (RaBitQ, Gao and Long, 2024).  Only vectors whose upper bound reaches the
-k-th best lower bound are compared exactly, in double precision.
+known spread (RaBitQ, Gao and Long, 2024).  A query adds up one looked-up number for each
+byte of a code; only vectors whose upper bound reaches the k-th best inner product known
+so far are compared exactly, in double precision.
 
-Queries meet all rows in blocks: rows and queries are dealt into blocks of bounded size,
-each pair of blocks is one group, and only the best k of a group leave it.  The work is
-queries times rows, one bit per dimension; nothing is broadcast and no row is left out.
+Rows are dealt into blocks of bounded size.  Each row is sent to its block and encoded
+once; all queries then stream past the block, and the best k of each leave it.  The work
+is queries times rows, one bit per dimension; nothing is broadcast but the number of
+blocks, and no row is left out.
 
 Odd input: vectors that are null, zero, or hold null or non-finite components take no
 part; vectors are compared with those of their own length.  Rows that repeat an id are
@@ -17,16 +19,22 @@ candidates each, and each distinct query has its own list, also where queries sh
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Vectors in a block, about.
-BLOCK_ROWS = 4_096
+from ledgerspark.llm.blocks import matrix, usable
+
+#: Vector components in a block, about: 8,192 vectors of 64.
+BLOCK_NUMBERS = 1 << 19
 #: Standard deviations of the estimate that its bounds span; a miss is a one-in-millions event.
 SPREAD = 5.0
 _RESULT = "query_id long, query_key long, vec_id long, score double"
+#: The signs that each byte of a code stands for.
+SIGNS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * 2.0 - 1
 
 
 def rotation(size: int) -> np.ndarray:
@@ -35,34 +43,84 @@ def rotation(size: int) -> np.ndarray:
     return q * np.sign(np.diag(r))
 
 
-def encode(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Packed signs of the rotated vectors, their lengths, and the alignment of signs and vectors."""
-    turned, length = vectors @ rotation(vectors.shape[1]), np.linalg.norm(vectors, axis=1)
-    aligned = np.abs(turned).sum(axis=1) / (length * np.sqrt(vectors.shape[1]))
-    return np.packbits(turned > 0, axis=1), length, aligned
-
-
-def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """Place of the query, vector and exact inner product of the ``k`` best in this block, for each query."""
-    size = vectors.shape[1]
-    codes, length, aligned = encode(vectors)
-    signs = (np.unpackbits(codes, axis=1, count=size).astype(np.float32) * 2 - 1) / np.float32(np.sqrt(size))
-    turned = (queries @ rotation(size)).astype(np.float32)
-    spread = SPREAD * length * np.sqrt(np.maximum(1 - aligned**2, 0)) / (aligned * np.sqrt(max(size - 1, 1))) + 1e-5 * length  # and single precision
-    out: list[tuple] = []
-    for at in range(0, len(queries), 256):
-        part = slice(at, at + 256)
-        guess = turned[part] @ signs.T * (length / aligned).astype(np.float32)
-        bound = np.linalg.norm(queries[part], axis=1)[:, None] * spread[None, :]
-        low = guess - bound
-        low[query_ids[part][:, None] == ids[None, :]] = -np.inf
-        enough = np.partition(low, -k, axis=1)[:, -k] if low.shape[1] > k else np.full(len(low), -np.inf)
-        for q, row in enumerate(guess + bound >= enough[:, None]):
-            near = np.flatnonzero(row & (ids != query_ids[at + q]))
-            score = (vectors[near] * queries[at + q]).sum(axis=1)
-            best = np.lexsort((ids[near], -score))[:k]
-            out.append((np.full(len(best), at + q), ids[near][best], score[best]))
-    return tuple(np.concatenate(c) for c in zip(*out)) if out else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
+class Block:
+    """Vectors with their codes."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        size = vectors.shape[1]
+        self.ids, self.vectors, self.rotation = ids, vectors, rotation(size)
+        turned, length = vectors @ self.rotation, np.linalg.norm(vectors, axis=1)
+        self.codes = np.ascontiguousarray(np.packbits(turned > 0, axis=1).T)
+        with np.errstate(all="ignore"):  # lengths beyond the range of doubles give bounds that rule out nothing
+            aligned = np.abs(turned).sum(axis=1) / (length * np.sqrt(size))
+            self.scale = length / (aligned * np.sqrt(size))
+            self.spread = SPREAD * length * np.sqrt(np.maximum(1 - aligned**2, 0)) / (aligned * np.sqrt(max(size - 1, 1))) + 1e-9 * length
+
+    def tables(self, queries: np.ndarray) -> np.ndarray:
+        """For each query and byte of a code, what each value of the byte adds to the estimate."""
+        turned = np.zeros((len(queries), len(self.codes) * 8))
+        turned[:, :queries.shape[1]] = queries @ self.rotation
+        return turned.reshape(len(queries), -1, 8) @ SIGNS.T
+
+    def search(self, query_id: int, query: np.ndarray, table: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and exact inner products of the ``k`` nearest vectors but the query's own."""
+        exact = lambda at: (self.vectors[at] * query).sum(axis=1)
+        guess = table[0].take(self.codes[0])
+        for part, code in zip(table[1:], self.codes[1:]):
+            guess += part.take(code)
+        own = self.ids == query_id
+        with np.errstate(all="ignore"):
+            guess *= self.scale
+            guess[own] = -np.inf
+            near = ~own
+            if len(guess) - own.sum() > k:
+                known = exact(np.argpartition(-guess, k - 1)[:k]).min()
+                near &= ~(guess + np.linalg.norm(query) * self.spread < known)
+        near = np.flatnonzero(near)
+        score = exact(near)
+        if len(near) > k:
+            good = score >= np.partition(score, -k)[-k]
+            near, score = near[good], score[good]
+        best = np.lexsort((self.ids[near], -score))[:k]
+        return self.ids[near][best], score[best]
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], bool, pa.RecordBatch]]:
+    """Consecutive rows of one block that are all queries or all not."""
+    for batch in batches:
+        marks = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("size", "block", "asks")])
+        cuts = [0, *(np.flatnonzero((marks[:, 1:] != marks[:, :-1]).any(axis=0)) + 1), batch.num_rows]
+        for a, b in zip(cuts, cuts[1:]):
+            if b > a:
+                size, block, asks = marks[:, a].tolist()
+                yield (size, block), bool(asks), batch.slice(a, b - a)
+
+
+def _search(k: int):
+    """Takes the rows of a block, then its queries."""
+    def run(batches):
+        place, parts, block = None, [], None
+        for at, asks, part in _runs(batches):
+            if at != place:
+                place, parts, block = at, [], None
+            if not asks:
+                parts.append(part)
+                continue
+            if block is None:
+                if not parts:
+                    continue
+                rows = pa.Table.from_batches(parts)
+                parts, block = [], Block(rows["vec_id"].to_numpy(), matrix(rows["embedding"]))
+            ids, keys = (part.column(c).to_numpy() for c in ("vec_id", "key"))
+            queries, found = matrix(pa.chunked_array([part.column("embedding")])), []
+            for first in range(0, len(ids), 256):
+                for n, table in enumerate(block.tables(queries[first:first + 256]), first):
+                    found.append(block.search(ids[n], queries[n], table, k))
+            sizes = [len(near) for near, _ in found]
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, sizes)), pa.array(np.repeat(keys, sizes)),
+                                              *(pa.array(np.concatenate(c)) for c in zip(*found))], ["query_id", "query_key", "vec_id", "score"])
+
+    return run
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -70,33 +128,22 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller id.
     """
-    def clean(df):
-        values = F.col("embedding").cast("array<double>")
-        fine = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(values, lambda x: x != 0)
-        return df.select(F.col("vec_id").cast("long"), values.alias("embedding")).where(F.col("vec_id").isNotNull() & fine)
-
-    rows, asked = clean(vectors), clean(queries)
-    size = F.size("embedding").alias("size")
-    blocks = lambda df, name: df.groupBy(size).agg((F.floor(F.count("*") / BLOCK_ROWS) + 1).alias(name))
-    counts = F.broadcast(blocks(rows, "row_blocks").join(blocks(asked, "query_blocks"), "size"))
-    key = F.xxhash64("vec_id", "embedding").alias("key")
-    every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
-    dealt = lambda df: df.select("*", size, key).join(counts, "size")
-    left = (dealt(asked).select("size", "vec_id", "embedding", "key", F.pmod("key", "query_blocks").alias("q"), every("row_blocks").alias("r")))
-    right = (dealt(rows).select("size", "vec_id", "embedding", F.pmod("key", "row_blocks").alias("r"), every("query_blocks").alias("q")))
-
-    def search(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-        if not len(a) or not len(b):
-            return pd.DataFrame({"query_id": [], "query_key": [], "vec_id": [], "score": []})
-        a = a.drop_duplicates(["vec_id", "key"])
-        ids = a["vec_id"].to_numpy()
-        at, found, score = search_block(ids, np.stack(a["embedding"]), b["vec_id"].to_numpy(), np.stack(b["embedding"]), k)
-        return pd.DataFrame({"query_id": ids[at], "query_key": a["key"].to_numpy()[at], "vec_id": found, "score": score})
-
-    found = left.groupBy("size", "q", "r").cogroup(right.groupBy("size", "q", "r")).applyInPandas(search, _RESULT)
-    best = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("minus"), "vec_id"))), 1, k)
-    return (found.groupBy("query_id", "query_key").agg(best.alias("best")).select("query_id", F.posexplode("best").alias("rank", "one"))
-            .select("query_id", (F.col("rank") + 1).alias("rank"), "one.vec_id", (-F.col("one.minus")).alias("score")))
+    single = all(dict(df.dtypes)["embedding"] == "array<float>" for df in (vectors, queries))
+
+    def clean(df: DataFrame) -> DataFrame:
+        fine = F.col("vec_id").isNotNull() & usable("embedding") & F.exists("embedding", lambda x: x != 0)
+        return (df.where(fine).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>" if single else "array<double>"))
+                .select("*", F.size("embedding").alias("size"), F.xxhash64("vec_id", "embedding").alias("key")))
+
+    rows, asked = clean(vectors), clean(queries).dropDuplicates(["vec_id", "key"])
+    counts = rows.groupBy("size").agg(F.ceil(F.count("*") * F.col("size") / BLOCK_NUMBERS).alias("blocks")).checkpoint()
+    total = counts.agg(F.sum("blocks").alias("n")).first()["n"] or 1
+    dealt = lambda df, block, asks: df.join(F.broadcast(counts), "size").select("size", block.alias("block"), F.lit(asks).alias("asks"), "vec_id", "key", "embedding")
+    both = dealt(rows, F.pmod("key", "blocks"), False).unionByName(dealt(asked, F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)), True))
+    part = F.pmod(F.col("block") + F.xxhash64("size") % 1_000_003, F.lit(total)).cast("int")
+    found = both.repartitionById(total, part).sortWithinPartitions("size", "block", "asks").mapInArrow(_search(k), _RESULT)
+    best = Window.partitionBy("query_id", "query_key").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_vectors(spark, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from ledgerspark.llm import neighbours
 
 
 def test_equals_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(neighbours, "BLOCK_NUMBERS", 2400)
     rng = np.random.default_rng(3)
     made = rng.standard_normal((400, 24)).astype(np.float32)
     made[50:120] = made[50]
@@ -27,7 +27,7 @@ def test_queries_that_share_an_id_and_other_lengths(spark, monkeypatch):
     rows = [(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [2.0, 1.0]), (4, [1.0, 1.0, 1.0]), (5, [1.0, 0.0, 0.0])]
     queries = [(9, [1.0, 0.0]), (9, [0.0, 1.0]), (9, [0.0, 1.0]), (8, [1.0, 2.0, 0.0])]
     make = lambda r: spark.createDataFrame(r, "vec_id long, embedding array<double>")
-    for block in (1, 100):
-        monkeypatch.setattr(neighbours, "BLOCK_ROWS", block)
+    for block in (1, 1000):
+        monkeypatch.setattr(neighbours, "BLOCK_NUMBERS", block)
         got = sorted(tuple(r) for r in neighbours.nearest(make(rows), make(queries), 2).collect())
         assert got == [(8, 1, 4, 3.0), (8, 2, 5, 1.0), (9, 1, 2, 1.0), (9, 1, 3, 2.0), (9, 2, 1, 1.0), (9, 2, 3, 1.0)]
