@@ -3,13 +3,14 @@
 Each vector is turned by a random rotation and kept as the signs of its coordinates, one
 bit each, with two scalars: its length and how well the signs align with it.  From bits
 alone the inner product of a query and a vector can be estimated without bias, with a
-known spread (RaBitQ, Gao and Long, 2024).  A query adds up one looked-up number for each
+known spread (RaBitQ, Gao and Long, 2024).  Vectors are turned within a space of four
+times their dimensions, as the spread halves with four times the bits.  A query adds up one looked-up number for each
 byte of a code; only vectors whose upper bound reaches the k-th best inner product known
 so far are compared exactly, in double precision.
 
 Rows are dealt into blocks of bounded size.  Each row is sent to its block and encoded
 once; all queries then stream past the block, and the best k of each leave it.  The work
-is queries times rows, one bit per dimension; nothing is broadcast but the number of
+is queries times rows, half a byte per dimension; nothing is broadcast but the number of
 blocks, and no row is left out.
 
 Odd input: vectors that are null, zero, or hold null or non-finite components take no
@@ -20,6 +21,7 @@ candidates each, and each distinct query has its own list, also where queries sh
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,34 +34,36 @@ from ledgerspark.llm.blocks import matrix, usable
 BLOCK_NUMBERS = 1 << 19
 #: Standard deviations of the estimate that its bounds span; a miss is a one-in-millions event.
 SPREAD = 5.0
+#: Bits of a code for each dimension of a vector.
+BITS = 4
 _RESULT = "query_id long, query_key long, vec_id long, score double"
 #: The signs that each byte of a code stands for.
 SIGNS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * 2.0 - 1
 
 
+@lru_cache(maxsize=4)
 def rotation(size: int) -> np.ndarray:
-    """A random rotation, the same on every machine."""
-    q, r = np.linalg.qr(np.random.default_rng(size).standard_normal((size, size)))
-    return q * np.sign(np.diag(r))
+    """A random rotation into ``BITS`` times the dimensions, the same on every machine."""
+    return np.linalg.qr(np.random.default_rng(size).standard_normal((size * BITS, size)))[0].T
 
 
 class Block:
     """Vectors with their codes."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        size = vectors.shape[1]
-        self.ids, self.vectors, self.rotation = ids, vectors, rotation(size)
+        self.ids, self.vectors, self.rotation = ids, vectors, rotation(vectors.shape[1])
+        size = self.rotation.shape[1]
         turned, length = vectors @ self.rotation, np.linalg.norm(vectors, axis=1)
         self.codes = np.ascontiguousarray(np.packbits(turned > 0, axis=1).T)
         with np.errstate(all="ignore"):  # lengths beyond the range of doubles give bounds that rule out nothing
             aligned = np.abs(turned).sum(axis=1) / (length * np.sqrt(size))
             self.scale = length / (aligned * np.sqrt(size))
-            self.spread = SPREAD * length * np.sqrt(np.maximum(1 - aligned**2, 0)) / (aligned * np.sqrt(max(size - 1, 1))) + 1e-9 * length
+            self.spread = SPREAD * length * np.sqrt(np.maximum(1 - aligned**2, 0)) / (aligned * np.sqrt(size - 1)) + 1e-9 * length
 
     def tables(self, queries: np.ndarray) -> np.ndarray:
         """For each query and byte of a code, what each value of the byte adds to the estimate."""
         turned = np.zeros((len(queries), len(self.codes) * 8))
-        turned[:, :queries.shape[1]] = queries @ self.rotation
+        turned[:, :self.rotation.shape[1]] = queries @ self.rotation
         return turned.reshape(len(queries), -1, 8) @ SIGNS.T
 
     def search(self, query_id: int, query: np.ndarray, table: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,8 +77,9 @@ class Block:
             guess *= self.scale
             guess[own] = -np.inf
             near = ~own
-            if len(guess) - own.sum() > k:
-                known = exact(np.argpartition(-guess, k - 1)[:k]).min()
+            first = min(4 * k, len(guess) - int(own.sum()))
+            if first > k:
+                known = np.partition(exact(np.argpartition(-guess, first - 1)[:first]), -k)[-k]
                 near &= ~(guess + np.linalg.norm(query) * self.spread < known)
         near = np.flatnonzero(near)
         score = exact(near)
