@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+import random
 
 from pyspark.sql import functions as F
 
 from ledgerspark.jobs import bank, settlements
-from ledgerspark.plans.suggestion import statement_labels
+from ledgerspark.plans.suggestion import cost_account_suggestion, statement_labels
 from ledgerspark.sources.tables import LedgerTables
+from tests.builders import D, ledger
 
 
 def test_distinct_counterparty_estimates_within_five_percent(spark, sf001):
@@ -73,3 +75,29 @@ def test_suggestion_beats_most_frequent_label(spark, sf001):
     assert all(0.0 <= c <= 1.0 and not math.isnan(c) for c in conf)
     unlabeled = t.bank_statement_details.join(labels, "BankStatementDetailId", "left_anti")
     assert unlabeled.join(sug, "BankStatementDetailId", "left_anti").count() == 0
+
+
+def test_suggestion_learns_from_vendor_and_words(spark):
+    """Accounts follow the vendor where there is one, else a word of the description; one statement in ten breaks the rule."""
+    rng = random.Random(6)
+    statements, records, positions, right = [], [], [], {}
+    for i in range(1, 1501):
+        vendor, word = rng.choice([None, 1, 2, 3]), rng.choice(["lease", "fuel", "hotel"])
+        right[i] = 100 + vendor if vendor else {"lease": 201, "fuel": 202, "hotel": 203}[word]
+        text = " ".join(rng.sample(["invoice", "march", "paid", word.upper()], 4))
+        statements.append({"BankStatementDetailId": i, "EnovaId": i, "Description": text if i != 10 else None, "Amount": D("-5.00")})
+        records += [{"DimensionAccountantId": i, "BankStatementDetailId": i, "CreditorId": vendor}] if vendor else []
+        account = right[i] if rng.random() < 0.9 else 100
+        positions += [{"BankStatementDetailId": i, "CostAccountId": account, "PositionAmount": D("5.00")}] if i % 7 else []
+    tables = ledger(spark, bank_statement_details=statements, dimensions_accountant=records, dimensions_controlling=positions)
+    got = {r[0]: r[1] for r in cost_account_suggestion(tables).collect()}
+    assert set(got) == {i for i in right if i % 7 == 0 or i % 5 == 0}
+    assert sum(got[i] == right[i] for i in got) > 0.95 * len(got)
+
+
+def test_suggestion_without_a_choice(spark):
+    statements = [{"BankStatementDetailId": i} for i in (1, 2)]
+    position = {"BankStatementDetailId": 1, "CostAccountId": 8, "PositionAmount": D("1.00")}
+    assert [tuple(r) for r in cost_account_suggestion(ledger(spark, bank_statement_details=statements[1:])).collect()] == [(2, None, 0.0)]
+    one = ledger(spark, bank_statement_details=statements, dimensions_controlling=[position])
+    assert [tuple(r) for r in cost_account_suggestion(one).collect()] == [(2, 8, 1.0)]
