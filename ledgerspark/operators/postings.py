@@ -74,14 +74,12 @@ def statement_records(statements: DataFrame, accountant: DataFrame,
     ``EnovaId`` and accountant records of unknown statements drop out.
     """
     da = accountant.select(c(ID), *[c(k).alias(v) for k, v in ACCOUNTANT_COLUMNS.items()])
-    # Statements without an EnovaId cannot match a key-account record; they bypass
-    # that join instead of all hashing to one reducer partition as NULL keys.
-    keyed = statements.filter(c("EnovaId").isNotNull()).join(key_account, on="EnovaId", how="left")
-    unkeyed = statements.filter(c("EnovaId").isNull())
-    for field in key_account.schema.fields:
-        if field.name != "EnovaId":
-            unkeyed = unkeyed.withColumn(field.name, F.lit(None).cast(field.dataType))
-    return keyed.unionByName(unkeyed).join(da, on=ID, how="left")
+    # Statements without an EnovaId match nothing.  The second condition only deals them out
+    # by their own id, as NULL keys would all hash to one partition.
+    same = ((c("s.EnovaId") == c("k.EnovaId")) & (F.coalesce(c("s.EnovaId"), c(f"s.{ID}")) == c("k.EnovaId")))
+    expenses = [f"k.{name}" for name in key_account.columns if name != "EnovaId"]
+    return (statements.alias("s").join(key_account.alias("k"), same, "left").select("s.*", *expenses)
+            .join(da, on=ID, how="left"))
 
 
 def attach_dimensions(statements: DataFrame, controlling: DataFrame, accountant: DataFrame,
