@@ -19,17 +19,18 @@ c = F.col
 
 
 def json_document(rows: DataFrame, members: Sequence[str], order: Sequence[Column],
-                  keys: Sequence[str] = ()) -> DataFrame:
+                  keys: Sequence[str] = (), present: Column | None = None) -> DataFrame:
     """``(keys..., Data)``: the JSON array of ``members`` objects per ``keys`` group.
 
     ``order`` are ascending sort keys (build descending or NULL-placement
     keys into them); rows equal on all of them are ordered by their JSON text.
     With no keys the result is exactly one row, with ``Data`` NULL when there
-    are no rows; with keys, one row per group.
+    are no rows; with keys, one row per group.  Rows that are not ``present`` are
+    no part of a document, but their group has one, if only with NULL ``Data``.
     """
     entry = F.struct(*[o.alias(f"k{i}") for i, o in enumerate(order)],
                      F.to_json(F.struct(*[c(m) for m in members])).alias("json"))
-    collected = F.collect_list(entry).alias("_rows")
+    collected = F.collect_list(entry if present is None else F.when(present, entry)).alias("_rows")
     grouped = rows.groupBy(*keys).agg(collected) if keys else rows.agg(collected)
     texts = F.transform(F.sort_array(c("_rows")), lambda x: x["json"])
     data = F.when(F.size(c("_rows")) > 0,

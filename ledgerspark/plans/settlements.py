@@ -34,6 +34,17 @@ def settlement_report(report_data: DataFrame, create_date) -> DataFrame:
     return S.settlement_documents(S.distinct_items(items, []), [])
 
 
+def merged_reports(report_data: DataFrame, items: DataFrame, keys: list[str]) -> DataFrame:
+    """Merged report document of every ``keys`` group that has source reports, with or without items.
+
+    The groups join the items as rows of their own before documents are built, as a join
+    with finished documents might broadcast them all.
+    """
+    groups = S.source_reports(report_data).select(*keys).distinct().withColumn("_item", F.lit(False))
+    rows = items.withColumn("_item", F.lit(True)).unionByName(groups, allowMissingColumns=True)
+    return S.settlement_documents(rows, keys, c("_item"))
+
+
 def settlement_reports_all(report_data: DataFrame) -> DataFrame:
     """Merged report document of every stamp that has source reports."""
     stamps = S.source_reports(report_data).select("CreateDate").distinct()
@@ -44,12 +55,7 @@ def settlement_reports_all(report_data: DataFrame) -> DataFrame:
 
 def settlement_reports_by_tenant(report_data: DataFrame) -> DataFrame:
     """Merged report document per tenant and stamp."""
-    keys = ["TenantId", "CreateDate"]
-    pairs = S.source_reports(report_data).select(*keys).distinct()
-    docs = S.settlement_documents(settlement_rows(report_data), keys)
-    same = F.expr("p.TenantId <=> d.TenantId AND p.CreateDate <=> d.CreateDate")
-    return (pairs.alias("p").join(docs.alias("d"), same, "left")
-            .select(*[f"p.{k}" for k in keys], F.lit(S.MERGED_REPORT).alias("ReportId"), "Data"))
+    return merged_reports(report_data, settlement_rows(report_data), ["TenantId", "CreateDate"])
 
 
 def settlement_cross_report_duplicates(report_data: DataFrame) -> DataFrame:

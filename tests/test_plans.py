@@ -7,7 +7,7 @@ import pytest
 
 from ledgerspark.jobs import bank, settlements, thin_cap
 from ledgerspark.operators.postings import statement_records
-from tests.builders import ledger
+from tests.builders import NOON_FREE_DAY, frame, ledger
 
 
 def physical(df) -> str:
@@ -57,3 +57,15 @@ def test_expense_records_join_all_statements_at_once(spark):
     assert "coalesce(EnovaId" in physical(records)  # statements without an EnovaId are dealt out by their own id
     got = sorted((r["BankStatementDetailId"], r["Comment"] or "") for r in records.collect())
     assert got == [(1, "a"), (1, "b"), (2, ""), (3, ""), (7, "")]
+
+
+@pytest.mark.parametrize("job, keys", [(settlements.settlement_reports_by_tenant, 2)])
+def test_merged_reports_are_not_joined(spark, tmp_path, job, keys):
+    rows = [{"Id": 1, "TenantId": 1, "ReportId": 10, "CreateDate": NOON_FREE_DAY, "Data": '[{"Id": 5}, {"Id": 6}]'},
+            {"Id": 2, "TenantId": None, "ReportId": 11, "CreateDate": None, "Data": "[]"},
+            {"Id": 3, "TenantId": 1, "ReportId": 14, "CreateDate": None, "Data": '[{"Id": 7}]'}]
+    frame(spark, "report_data", rows).write.parquet(str(tmp_path / "report_data.parquet"))
+    reports = job(spark, str(tmp_path))
+    assert "Join" not in physical(reports)  # a join could send all documents through one machine
+    got = {r[:keys]: (r["ReportId"], r["Data"]) for r in reports.collect()}
+    assert got == {(1, NOON_FREE_DAY)[-keys:]: (9, '[{"Id":6},{"Id":5}]'), (None,) * keys: (9, None)}
