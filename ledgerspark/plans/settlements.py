@@ -47,10 +47,7 @@ def merged_reports(report_data: DataFrame, items: DataFrame, keys: list[str]) ->
 
 def settlement_reports_all(report_data: DataFrame) -> DataFrame:
     """Merged report document of every stamp that has source reports."""
-    stamps = S.source_reports(report_data).select("CreateDate").distinct()
-    docs = S.settlement_documents(distinct_records(report_data), ["CreateDate"])
-    return (stamps.alias("s").join(docs.alias("d"), F.expr("s.CreateDate <=> d.CreateDate"), "left")
-            .select("s.CreateDate", F.lit(S.MERGED_REPORT).alias("ReportId"), "Data"))
+    return merged_reports(report_data, distinct_records(report_data), ["CreateDate"])
 
 
 def settlement_reports_by_tenant(report_data: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ def test_expense_records_join_all_statements_at_once(spark):
     assert got == [(1, "a"), (1, "b"), (2, ""), (3, ""), (7, "")]
 
 
-@pytest.mark.parametrize("job, keys", [(settlements.settlement_reports_by_tenant, 2)])
+@pytest.mark.parametrize("job, keys", [(settlements.settlement_reports_all, 1), (settlements.settlement_reports_by_tenant, 2)])
 def test_merged_reports_are_not_joined(spark, tmp_path, job, keys):
     rows = [{"Id": 1, "TenantId": 1, "ReportId": 10, "CreateDate": NOON_FREE_DAY, "Data": '[{"Id": 5}, {"Id": 6}]'},
             {"Id": 2, "TenantId": None, "ReportId": 11, "CreateDate": None, "Data": "[]"},
