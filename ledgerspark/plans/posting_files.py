@@ -3,6 +3,7 @@
 Each file holds one month's posting rows in import order, one JSON object per line with the
 import columns in their order.  JSON keeps every value as it is: a missing text stays apart
 from an empty one, and spaces, quotes, line breaks and letters of any language survive.
+Files are compressed by gzip, as most of their text is the same names in every row.
 
 A set of files is one version (see :mod:`ledgerspark.sources.versioned`): the files of an
 earlier run, also of months that now have no rows, are replaced as a whole once all new
@@ -31,7 +32,7 @@ def write_posting_files(rows: DataFrame, root: str) -> None:
     month = F.coalesce(register_month(), F.lit(NO_MONTH)).alias("Month")
     with VersionedTable(rows.sparkSession, root).new_version() as folder:
         (rows.select(month, *POSTING_COLUMN_NAMES).repartition("Month").sortWithinPartitions("Month", ID, "DataDokumentu")
-         .write.partitionBy("Month").options(**FORMAT).json(f"{folder}/files"))
+         .write.partitionBy("Month").options(compression="gzip", **FORMAT).json(f"{folder}/files"))
 
 
 def read_posting_files(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import json
 import random
 from pathlib import Path
@@ -109,8 +110,10 @@ def test_import_files(spark, tables, tmp_path):
     folder = VersionedTable(spark, root).current_path("files")
     files = spark.read.text(folder).select(F.input_file_name().alias("f"), "Month").distinct()
     assert files.count() == 3 and files.select("Month").distinct().count() == 3
-    for part in Path(folder).glob("Month=*/part-*.json"):
-        ids = [json.loads(line)["BankStatementDetailId"] for line in part.read_text(encoding="utf-8").splitlines()]
+    parts = [*Path(folder).glob("Month=*/part-*.json.gz")]
+    assert len(parts) == 3
+    for part in parts:
+        ids = [json.loads(line)["BankStatementDetailId"] for line in gzip.decompress(part.read_bytes()).decode("utf-8").splitlines()]
         assert ids == sorted(ids)
     # a run that fails leaves the files of the run before
     with pytest.raises(Exception, match="(?i)divi"):
