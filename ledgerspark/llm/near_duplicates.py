@@ -11,15 +11,14 @@ Elements are runs of five words with weight one, as texts are compared as sets.
 
 1. texts with equal sets of shingles form one *class*, so copies cost nothing later;
 2. signatures are cut into bands.  Up to ``FEW`` classes that share a band are all compared;
-   more of them only with their *centre*, the class whose other bands are shared most;
-3. classes of a large band that are neither similar to its centre nor connected with it by
-   then are regrouped by pairs of bands and compared in the same way;
+   more of them first with their *centre*, the class whose other bands are shared most;
+3. classes of a large band that are not connected by then are joined by the shingles that a
+   similar pair must share (see :func:`unconnected_pairs`), so no similar pair is missed;
 4. connected classes form a group, named by its smallest ``doc_id``.
 
-So the pairs compared grow with the rows, not with the square of a group.  Similar classes
-that miss each other at their centres also share bands that the rest of their group does
-not have, where few meet.  A pair of similarity 0.8 shares no band with probability below
-1 in 10,000, and fewer than two bands below 1 in 1,000.
+So every similar pair of classes that shares a band ends up in one group, while copies of one
+text are not all compared with each other.  A pair of similarity 0.8 shares no band with
+probability below 1 in 10,000.
 
 Odd input: texts without words are duplicates only of rows with the same ``doc_id`` and
 text; a text of fewer than five words is one shingle; rows that repeat a ``doc_id`` are
@@ -130,10 +129,7 @@ def _sets(texts: pa.Array) -> dict[str, pa.Array]:
 
 
 def compare_bands(rows: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """Pairs (a, b) of classes to compare, and the rows of large bands with their ``centre``.
-
-    ``rows`` has ``band``, ``id`` and ``last``, the place of the band in the signature.
-    """
+    """Pairs (a, b) of classes to compare, and the other rows (band, id) of large bands with their ``centre``."""
     sizes = rows.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     met = scratch.save(rows.join(sizes, "band"))
     few = met.where(F.col("n") <= FEW).groupBy("band").agg(F.sort_array(F.collect_list("id")).alias("ids"))
@@ -141,7 +137,7 @@ def compare_bands(rows: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFra
     many = met.where(F.col("n") > FEW)
     shared = many.groupBy("id").agg(F.sum(F.log2("n")).alias("shared"))
     centres = many.join(shared, "id").groupBy("band").agg(F.max(F.struct("shared", "id"))["id"].alias("centre"))
-    large = scratch.save(many.select("band", "id", "last").join(centres, "band").where("id <> centre"))
+    large = scratch.save(many.select("band", "id").join(centres, "band").where("id <> centre"))
     pairs = few.select(F.explode(F.flatten(later)).alias("pair")).select("pair.*").union(
         large.select(F.least("id", "centre"), F.greatest("id", "centre")))
     pairs = scratch.save(pairs.distinct())
@@ -157,25 +153,53 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(shared / (F.size("of_a") + F.size("of_b") - shared) >= SIMILARITY).select("a", "b")
 
 
+def unconnected_pairs(large: DataFrame, sets: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
+    """Pairs (a, b) around one centre that may be similar and are not connected by ``roots``.
+
+    All sets around a centre are put in one order: shingles that the centre lacks, then those
+    it has.  Two similar sets share one of their first shingles, a fifth of the set, and the
+    first one they share leaves enough behind it (Xiao et al., 2008).  Texts that have only a
+    passage in common begin with shingles of their own, so few of them meet.
+    """
+    root_of = lambda name: roots.select(F.col("node").alias(name), F.col("root").alias(f"{name}_root"))
+    around = (large.select("id", "centre").distinct().join(root_of("id"), "id", "left").join(root_of("centre"), "centre", "left")
+              .select("id", "centre", F.coalesce("id_root", "id").alias("root"), F.coalesce("centre_root", "centre").alias("centre_root")))
+    around = scratch.save(around)
+    open_centres = around.where("root <> centre_root").select("centre").distinct()
+    of = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"of_{name}"))
+    ordered = (around.join(open_centres, "centre").join(of("id"), "id").join(of("centre"), "centre")
+               .select("centre", "id", "root", F.concat(F.array_sort(F.array_except("of_id", "of_centre")),
+                                                        F.array_sort(F.array_intersect("of_id", "of_centre"))).alias("shingles"))
+               .withColumn("size", F.size("shingles")))
+    first = F.slice("shingles", 1, (F.col("size") - F.ceil(F.col("size") * SIMILARITY - 1e-6) + 1).cast("int"))
+    met = scratch.save(ordered.select("centre", "id", "root", "size", F.posexplode(first).alias("place", "shingle")))
+    # where all are connected nothing is left to find; elsewhere the most frequent group is not compared with itself
+    mixed = (met.groupBy("centre", "shingle").agg(F.mode("root").alias("main"), F.min("root").alias("low"), F.max("root").alias("high"))
+             .where("low < high").select("centre", "shingle", "main"))
+    rest = scratch.save(met.join(mixed, ["centre", "shingle"]))
+    other = rest.select("centre", "shingle", *(F.col(n).alias(f"other_{n}") for n in ("id", "root", "size", "place")))
+    needed = (F.col("size") + F.col("other_size")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
+    pairs = (rest.where("root <> main").join(other, ["centre", "shingle"])
+             .where((F.col("root") != F.col("other_root")) & (F.col("size") - F.col("place") >= needed)
+                    & (F.col("other_size") - F.col("other_place") >= needed))
+             .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct())
+    pairs = scratch.save(pairs)
+    scratch.drop(around, met, rest)
+    return pairs
+
+
 def connected_classes(classes: DataFrame, documents: DataFrame, scratch: Scratch) -> DataFrame:
     """``id`` and ``root`` of classes connected by pairs with a similarity of ``SIMILARITY`` or more.
 
     ``classes`` has id, doc_id, text_key (of one document of the class) and bands.
     """
-    pairs, large = compare_bands(classes.select("id", F.posexplode("bands").alias("last", "band")), scratch)
+    pairs, large = compare_bands(classes.select("id", F.explode("bands").alias("band")), scratch)
     sets = scratch.save(_sets_of(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), classes, documents))
     found = scratch.save(similar(pairs, sets))
     roots = scratch.save(connected(found, scratch))
-    root_of = lambda name: roots.select(F.col("node").alias(name), F.col("root").alias(f"{name}_root"))
-    apart = (large.join(root_of("id"), "id", "left").join(root_of("centre"), "centre", "left")
-             .where(F.coalesce("id_root", "id") != F.coalesce("centre_root", "centre")).select("band", "id", "last"))
-    rest = F.transform(F.slice("bands", F.col("last") + 2, BANDS), lambda other, i: F.struct(
-        F.xxhash64("band", other).alias("band"), (F.col("last") + 1 + i).alias("last")))
-    regrouped = apart.join(classes.select("id", "bands"), "id").select("id", F.explode(rest).alias("next")).select("id", "next.*")
-    more, beyond = compare_bands(regrouped, scratch)
-    scratch.drop(pairs, large, beyond)
+    more = unconnected_pairs(large, sets, roots, scratch)
     again = scratch.save(similar(more, sets))
-    scratch.drop(more, sets)
+    scratch.drop(pairs, large, more, sets)
     if again.isEmpty():
         return roots
     return connected(found.union(again), scratch)

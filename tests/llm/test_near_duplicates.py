@@ -3,10 +3,11 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from ledgerspark.llm import near_duplicates
 from ledgerspark.llm.components import connected
-from ledgerspark.llm.near_duplicates import compare_bands, dart_signatures, duplicate_groups, perhaps_among
+from ledgerspark.llm.near_duplicates import compare_bands, connected_classes, dart_signatures, duplicate_groups, perhaps_among
 from ledgerspark.llm.scratch import Scratch
 from ledgerspark.llm.stages import keep_one_of_each
 from ledgerspark.llm.words import Words, mix
@@ -75,6 +76,30 @@ def test_large_group_of_near_copies(spark, monkeypatch):
     assert got == {i: 0 if i < 200 else i for i in range(300)}
 
 
+def test_similar_classes_of_a_crowded_band_are_connected(spark):
+    rng = random.Random(4)
+    passage, texts = [f"w{i}" for i in range(40)], []
+    for i in range(60):  # pairs of similar texts; all share a passage and every band
+        text = passage + [f"y{i}k{k}" for k in range(rng.randrange(40, 90))]
+        texts += [" ".join(text), " ".join([*text, "more"])]
+    for i in range(40):  # near copies of the passage, most of them unlike each other
+        text = list(passage) * 3
+        text[rng.randrange(120)] = text[rng.randrange(120)] = f"z{i}"
+        texts.append(" ".join(text + [f"v{k}" for k in range(60)]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    classes = docs.select(F.col("doc_id").alias("id"), "doc_id", F.xxhash64("text").alias("text_key"),
+                          F.transform(F.sequence(F.lit(1), F.lit(24)), lambda n: n.cast("long")).alias("bands"))
+    sets, expected = [shingles(t) for t in texts], list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if len(a & b) >= 0.8 * len(a | b):
+                old, new = max(expected[i], expected[j]), min(expected[i], expected[j])
+                expected = [new if g == old else g for g in expected]
+    got = {r[0]: r[1] for r in connected_classes(classes, docs, Scratch(spark, "test")).collect()}
+    assert [got.get(i, i) for i in range(len(texts))] == expected
+    assert all(expected[i + 1] == i for i in range(0, 120, 2))
+
+
 def test_missing_ids_do_not_split_a_group(spark):
     rows = [(i, "one text in several copies") for i in (None, 9, 5)] + [(None, "no copy of this has an id")] * 3
     got = duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
