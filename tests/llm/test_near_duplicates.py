@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import near_duplicates
@@ -129,3 +130,16 @@ def test_wanted_rows_are_found_by_bit_map(spark):
     assert set(range(0, 20_000, 7)) <= got
     assert len(got) < 2_858 + 20
     assert perhaps_among(rows, "k", wanted.limit(0)).count() == 0
+
+
+def test_one_of_each_similar_pair_stays_in_a_crowded_band(spark, monkeypatch):
+    of_text = near_duplicates._bands
+
+    def one_band_for_all(texts):
+        made = of_text(texts)
+        return made | {"bands": pa.array([list(range(24))] * len(texts), pa.list_(pa.int64()))}
+
+    monkeypatch.setattr(near_duplicates, "_bands", one_band_for_all)
+    texts = [" ".join(f"y{i}k{k}" for k in range(60 + more)) for i in range(20) for more in (0, 1)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r.doc_id for r in keep_one_of_each(spark, docs, "").collect()) == list(range(0, 40, 2))
