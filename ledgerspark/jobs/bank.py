@@ -278,4 +278,5 @@ def ledger_account_statement(spark: SparkSession, folder: str) -> DataFrame:
 
 def posting_corrections(spark: SparkSession, folder: str, imported: DataFrame) -> DataFrame:
     """Rows to withdraw from the postings imported earlier, and rows to add."""
-    return R.posting_corrections(imported, posting_rows(_tables(spark, folder)))
+    t = _tables(spark, folder)
+    return R.posting_corrections(imported, posting_rows(t), _document_totals(t.dimensions_controlling))

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from ledgerspark.functions.amounts import MONEY, prorate
 from ledgerspark.functions.text import fold, text_is
-from ledgerspark.operators.allocation import ID, document_totals, salted_position_join
+from ledgerspark.operators.allocation import ID, document_totals, hot_statements, position_salt, salted_position_join
 from ledgerspark.operators.postings import BUSINESS, POSTING_COLUMN_NAMES
 
 c = F.col
@@ -228,14 +228,22 @@ def ledger_account_statement(postings: DataFrame) -> DataFrame:
             .select("Account", ID, "Date", "Debit", "Credit", (c("_opening") + change.over(within)).cast("decimal(38,2)").alias("Balance")))
 
 
-def posting_corrections(imported: DataFrame, current: DataFrame) -> DataFrame:
+def posting_corrections(imported: DataFrame, current: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """The fewest rows to ``withdraw`` from what was imported, and to ``add``, to arrive at the current postings.
 
     Equal rows are counted on both sides, so a repeated row is corrected by its surplus
-    only; grouping by all columns spreads any statement evenly.
+    only.  Rows are dealt by statement: those of one statement have most values in common, so
+    they take about half the room when they travel together.  Only statements with very many
+    positions are spread, by their rows' values.  ``totals`` has the ``Positions`` of each
+    statement; without it the rows themselves are counted.
     """
     signed = (imported.select(*POSTING_COLUMN_NAMES, F.lit(-1).alias("_n"))
               .unionByName(current.select(*POSTING_COLUMN_NAMES, F.lit(1).alias("_n"))))
-    surplus = signed.groupBy(*POSTING_COLUMN_NAMES).agg(F.sum("_n").alias("_n")).filter(c("_n") != 0)
+    if totals is None:
+        totals = signed.groupBy(ID).agg(F.count(F.lit(1)).alias("Positions"))
+    dealt = (signed.join(F.broadcast(hot_statements(totals)), on=ID, how="left")
+             .withColumn("_salt", F.when(c("_buckets").isNotNull(), position_salt(POSTING_COLUMN_NAMES, c("_buckets"))).otherwise(0)))
+    surplus = (dealt.repartition(ID, "_salt").groupBy(*POSTING_COLUMN_NAMES, "_salt")
+               .agg(F.sum("_n").alias("_n")).filter(c("_n") != 0))
     return (surplus.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.abs("_n"))))
             .select(F.when(c("_n") < 0, F.lit("withdraw")).otherwise(F.lit("add")).alias("Change"), *POSTING_COLUMN_NAMES))

@@ -6,6 +6,7 @@ import datetime as dt
 import gzip
 import json
 import random
+import re
 from pathlib import Path
 
 import pytest
@@ -226,6 +227,18 @@ def test_corrections_turn_the_import_into_the_current_rows(spark, tables):
     assert R.posting_corrections(now, now).count() == 0
 
 
+def test_corrections_keep_rows_of_a_statement_together(spark, tables):
+    now = good_rows(tables)
+    early = now.filter(f"{ID} <> 1").unionByName(now.filter(f"{ID} = 5"))
+    totals = spark.createDataFrame([(1, 1_000_000), (5, 400_000), (6, 1)], f"{ID} long, Positions long")
+    changes = R.posting_corrections(early, now, totals)
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(BankStatementDetailId#\d+L, _salt", plan) and "hashpartitioning(Class" not in plan
+    # rows of statements 1 and 5 are spread, and equal ones still meet
+    assert sorted(map(tuple, changes.collect()), key=str) == sorted(map(tuple, R.posting_corrections(early, now).collect()), key=str)
+    assert {(r[ID], r["Change"]) for r in changes.collect()} == {(1, "add"), (5, "withdraw")}
+
+
 def test_equal_positions_of_a_bulk_payment_are_spread(spark):
     positions = spark.createDataFrame([(1, 5)] * 1000 + [(2, 5)], f"{ID} long, PositionAmount int")
     dealt = dealt_positions(positions, spark.createDataFrame([(1, 4)], f"{ID} long, _buckets long")).groupBy(ID, "_salt").count().collect()
