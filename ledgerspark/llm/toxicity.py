@@ -31,6 +31,8 @@ from ledgerspark.llm.words import MULTIPLIER, U64, beginnings, slices, utf8
 #: Bounds of the training sample, in documents, and of the model, in features.
 MOST_POSITIVE, MOST_UNLABELLED, MOST_GRAMS = 4_000, 8_000, 1_024
 THRESHOLD = 0.3
+#: Counts of features that a task holds before it hands them on.
+MOST_COUNTS = 1 << 20
 #: A stem is the first bytes of a longer word.
 STEMS = range(3, 11)
 
@@ -89,8 +91,16 @@ def fit_nonnegative_pu(positive: np.ndarray, unlabelled: np.ndarray, prior: floa
     return w[:-1], float(w[-1])
 
 
+def _summed(codes: list[np.ndarray], known: list[np.ndarray]) -> pa.RecordBatch:
+    values, index = np.unique(np.concatenate(codes), return_inverse=True)
+    both = np.concatenate(known)
+    return pa.RecordBatch.from_arrays([pa.array(values.astype(np.int64)), *(
+        pa.array(np.bincount(index, x, len(values)).astype(np.int64)) for x in (both >> 32, both & 0xFFFFFFFF))], ["gram", "p", "u"])
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    codes, known = [np.zeros(0, U64)], [np.zeros(0, np.int64)]
+    """Counts of features; one may come several times, as at most about ``MOST_COUNTS`` are held at once."""
+    codes, known = [], []
     for batch in batches:
         for part in slices(batch, "text"):
             code, text = beginnings(*utf8(part.column("text")), STEMS)
@@ -102,10 +112,11 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             values, index = np.unique(code, return_inverse=True)
             codes.append(values)
             known.append(np.bincount(index, positive, len(values)).astype(np.int64) << 32 | np.bincount(index, ~positive, len(values)).astype(np.int64))
-    values, index = np.unique(np.concatenate(codes), return_inverse=True)
-    both = np.concatenate(known)
-    yield pa.RecordBatch.from_arrays([pa.array(values.astype(np.int64)), *(
-        pa.array(np.bincount(index, x, len(values)).astype(np.int64)) for x in (both >> 32, both & 0xFFFFFFFF))], ["gram", "p", "u"])
+            if sum(map(len, codes)) >= MOST_COUNTS:
+                yield _summed(codes, known)
+                codes, known = [], []
+    if codes:
+        yield _summed(codes, known)
 
 
 def train(documents: DataFrame, positive: DataFrame, unlabelled: DataFrame, prior: float) -> Model:

@@ -17,8 +17,9 @@ import pyarrow as pa
 
 U64 = np.uint64
 MULTIPLIER = 0x9E3779B97F4A7C15
-#: Texts are worked on in slices of about this many bytes, which bounds the arrays made.
-SLICE_BYTES = 2 << 20
+#: Texts are worked on in slices of about this many bytes, which bounds the arrays made: some
+#: take 150 times as much.  Small ones also stay in the processor's cache.
+SLICE_BYTES = 1 << 18
 
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
 #: Everything in ASCII but digits and letters.
